@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from khohang.plans import dimensions as D
@@ -24,41 +25,63 @@ DEFAULT_AS_OF = _dt.date(2025, 1, 1)
 
 
 class Warehouse:
-    """Dimensions, facts and marts derived from one folder of landed feeds."""
+    """Dimensions, facts and marts derived from one folder of landed feeds.
+
+    With ``keep=True`` (the default) every table is persisted on first use
+    (memory, spilling to disk), so the queries of a session share one
+    computation of each table and their plans reference it instead of
+    repeating its lineage. A lost block is recomputed from that lineage.
+    """
 
     def __init__(self, spark: SparkSession, feeds: Feeds | str, as_of=DEFAULT_AS_OF,
-                 calendar_start: str = D.CALENDAR_START, calendar_end: str = D.CALENDAR_END):
+                 calendar_start: str = D.CALENDAR_START, calendar_end: str = D.CALENDAR_END,
+                 keep: bool = True):
         self.spark = spark
         self.feeds = feeds if isinstance(feeds, Feeds) else Feeds(spark, feeds)
         self.as_of = as_of
         self.calendar_start = calendar_start
         self.calendar_end = calendar_end
+        self.keep = keep
+        self._kept: list[DataFrame] = []
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.keep:
+            return df
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._kept.append(df)
+        return df
+
+    def release(self) -> None:
+        """Drop every persisted table of this warehouse."""
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
 
     # -------------------------------------------------------- dimensions
     @cached_property
     def calendar(self) -> DataFrame:
-        return D.build_date_dimension(self.spark, self.calendar_start, self.calendar_end)
+        return self._keep(D.build_date_dimension(self.spark, self.calendar_start, self.calendar_end))
 
     @cached_property
     def products(self) -> DataFrame:
-        return D.product_history(self.feeds.product_feed)
+        return self._keep(D.product_history(self.feeds.product_feed))
 
     @cached_property
     def customers(self) -> DataFrame:
-        return D.customer_history(self.feeds.customer_feed, self.feeds.tenants, self.as_of)
+        return self._keep(D.customer_history(self.feeds.customer_feed, self.feeds.tenants, self.as_of))
 
     @cached_property
     def suppliers(self) -> DataFrame:
-        return D.supplier_dimension(self.feeds.supplier_feed)
+        return self._keep(D.supplier_dimension(self.feeds.supplier_feed))
 
     @cached_property
     def stores(self) -> DataFrame:
-        return D.store_dimension(self.feeds.store_feed, self.feeds.tenants, self.as_of)
+        return self._keep(D.store_dimension(self.feeds.store_feed, self.feeds.tenants, self.as_of))
 
     @cached_property
     def employee_states(self) -> DataFrame:
         states = D.employee_states(self.feeds.employee_feed, self.feeds.tenants, self.as_of)
-        return states.join(D.employee_keys(states), ["tenant_id", "employee_code"], "inner")
+        return self._keep(states.join(D.employee_keys(states), ["tenant_id", "employee_code"], "inner"))
 
     @cached_property
     def employees(self) -> DataFrame:
@@ -69,11 +92,11 @@ class Warehouse:
     @cached_property
     def sales_outcomes(self) -> DataFrame:
         batches = P.prepare_sales(self.feeds.sales_feed, self.feeds.tenants, per_batch=True)
-        return FX.sales_outcomes(batches, self.products, self.stores, self.customers, self.employee_states)
+        return self._keep(FX.sales_outcomes(batches, self.products, self.stores, self.customers, self.employee_states))
 
     @cached_property
     def sales_fact(self) -> DataFrame:
-        return FX.sales_fact(self.sales_outcomes)
+        return self._keep(FX.sales_fact(self.sales_outcomes))
 
     @cached_property
     def sales_rejects(self) -> DataFrame:
@@ -82,11 +105,11 @@ class Warehouse:
     @cached_property
     def purchase_outcomes(self) -> DataFrame:
         batches = P.prepare_purchases(self.feeds.purchase_feed, self.feeds.tenants, per_batch=True)
-        return FX.purchase_outcomes(batches, self.products, self.suppliers, self.stores)
+        return self._keep(FX.purchase_outcomes(batches, self.products, self.suppliers, self.stores))
 
     @cached_property
     def purchase_fact(self) -> DataFrame:
-        return FX.purchase_fact(self.purchase_outcomes)
+        return self._keep(FX.purchase_fact(self.purchase_outcomes))
 
     @cached_property
     def purchase_rejects(self) -> DataFrame:
@@ -95,11 +118,11 @@ class Warehouse:
     @cached_property
     def stock_lookups(self) -> DataFrame:
         batches = P.prepare_stock(self.feeds.stock_feed, self.feeds.tenants, per_batch=True)
-        return FX.stock_lookups(batches, self.products, self.stores)
+        return self._keep(FX.stock_lookups(batches, self.products, self.stores))
 
     @cached_property
     def stock_fact(self) -> DataFrame:
-        return FX.stock_fact(self.stock_lookups)
+        return self._keep(FX.stock_fact(self.stock_lookups))
 
     @cached_property
     def stock_rejects(self) -> DataFrame:
@@ -112,31 +135,31 @@ class Warehouse:
     # -------------------------------------------------------- marts
     @cached_property
     def sales_summary(self) -> DataFrame:
-        return M.sales_summary(self.sales_fact, self.products, self.stores)
+        return self._keep(M.sales_summary(self.sales_fact, self.products, self.stores))
 
     @cached_property
     def stock_alerts(self) -> DataFrame:
-        return M.stock_alerts(self.stock_fact, self.sales_fact)
+        return self._keep(M.stock_alerts(self.stock_fact, self.sales_fact))
 
     @cached_property
     def rfm_base(self) -> DataFrame:
-        return M.rfm_base(self.sales_fact, self.customers, self.as_of)
+        return self._keep(M.rfm_base(self.sales_fact, self.customers, self.as_of))
 
     @cached_property
     def rfm_scores(self) -> DataFrame:
-        return M.rfm_scores(self.rfm_base)
+        return self._keep(M.rfm_scores(self.rfm_base))
 
     @cached_property
     def customer_rfm(self) -> DataFrame:
-        return M.customer_rfm(self.rfm_base, self.rfm_scores)
+        return self._keep(M.customer_rfm(self.rfm_base, self.rfm_scores))
 
     @cached_property
     def employee_performance(self) -> DataFrame:
-        return M.employee_performance(self.sales_fact, self.employees)
+        return self._keep(M.employee_performance(self.sales_fact, self.employees))
 
     @cached_property
     def purchase_summary(self) -> DataFrame:
-        return M.purchase_summary(self.purchase_fact, self.products, self.suppliers, self.stores)
+        return self._keep(M.purchase_summary(self.purchase_fact, self.products, self.suppliers, self.stores))
 
     def marts(self) -> dict[str, DataFrame]:
         return {

@@ -12,13 +12,13 @@ from __future__ import annotations
 import datetime as _dt
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from khohang.plans import dimensions as D
 from khohang.plans import facts as FX
 from khohang.plans import marts as M
 from khohang.plans import prepare as P
+from khohang.session import ensure_checkpoint_dir
 from khohang.sources.feeds import Feeds
 
 DEFAULT_AS_OF = _dt.date(2025, 1, 1)
@@ -27,10 +27,13 @@ DEFAULT_AS_OF = _dt.date(2025, 1, 1)
 class Warehouse:
     """Dimensions, facts and marts derived from one folder of landed feeds.
 
-    With ``keep=True`` (the default) every table is persisted on first use
-    (memory, spilling to disk), so the queries of a session share one
-    computation of each table and their plans reference it instead of
-    repeating its lineage. A lost block is recomputed from that lineage.
+    With ``keep=True`` (the default) every table is written once, on first
+    use, as a reliable checkpoint in the folder named by
+    ``spark.checkpoint.dir`` (a shared folder on a cluster). Later plans start
+    from those files instead of repeating the table's lineage: the rank
+    operators join their input with aggregates of itself, so without the cut
+    every downstream plan would copy the whole upstream tree several times,
+    and a lost executor would force a recompute from the landed feeds.
     """
 
     def __init__(self, spark: SparkSession, feeds: Feeds | str, as_of=DEFAULT_AS_OF,
@@ -42,20 +45,12 @@ class Warehouse:
         self.calendar_start = calendar_start
         self.calendar_end = calendar_end
         self.keep = keep
-        self._kept: list[DataFrame] = []
 
     def _keep(self, df: DataFrame) -> DataFrame:
         if not self.keep:
             return df
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._kept.append(df)
-        return df
-
-    def release(self) -> None:
-        """Drop every persisted table of this warehouse."""
-        for df in self._kept:
-            df.unpersist()
-        self._kept.clear()
+        ensure_checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
 
     # -------------------------------------------------------- dimensions
     @cached_property

@@ -24,7 +24,7 @@ from khohang.functions.text import (
     clean_text, normalize_email, normalize_person_name, normalize_phone,
 )
 from khohang.functions import vocab as V
-from khohang.operators.dedup import keep_first, keep_last
+from khohang.operators.dedup import keep_valid
 from khohang.sources.feeds import LINEAGE, batch_date, of_active_tenants
 
 
@@ -58,10 +58,6 @@ def with_rules(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
     return df.withColumn("failed_rules", F.filter(F.array(*flags), lambda x: x.isNotNull()))
 
 
-def valid_rows(df: DataFrame) -> DataFrame:
-    return df.where(F.size("failed_rules") == 0).drop("failed_rules")
-
-
 def rule_failure_counts(conformed: DataFrame, entity: str) -> DataFrame:
     """Rows dropped per failed rule and tenant (a row failing two rules counts for both)."""
     tenant = F.col("tenant_id") if "tenant_id" in conformed.columns else F.lit("SHARED")
@@ -121,7 +117,7 @@ def conform_sales(sales_feed: DataFrame, tenants: DataFrame) -> DataFrame:
 
 def prepare_sales(sales_feed: DataFrame, tenants: DataFrame, per_batch: bool = False) -> DataFrame:
     """Valid sales lines, first per (tenant, invoice, product) in file order."""
-    df = keep_first(valid_rows(conform_sales(sales_feed, tenants)),
+    df = keep_valid(conform_sales(sales_feed, tenants),
                     _dedup_keys(["tenant_id", "invoice_number", "product_code"], per_batch))
     gross = (F.col("quantity") * F.col("unit_price")).cast(MONEY)
     net = F.greatest(gross - F.col("discount"), F.lit(0)).cast(MONEY)
@@ -179,8 +175,8 @@ def conform_stock(stock_feed: DataFrame, tenants: DataFrame) -> DataFrame:
 def prepare_stock(stock_feed: DataFrame, tenants: DataFrame, per_batch: bool = False) -> DataFrame:
     """Valid stock counts, last per (tenant, store, product, day), with closing
     stock, value, alert level, status and days of stock."""
-    df = keep_last(valid_rows(conform_stock(stock_feed, tenants)),
-                   _dedup_keys(["tenant_id", "store_code", "product_code", "snapshot_date"], per_batch))
+    df = keep_valid(conform_stock(stock_feed, tenants),
+                   _dedup_keys(["tenant_id", "store_code", "product_code", "snapshot_date"], per_batch), last=True)
     closing = (F.col("opening_qty") + F.col("received_qty") - F.col("sold_qty")
                - F.col("returned_qty") + F.col("adjusted_qty"))
     df = df.withColumn("closing_qty", closing.cast("int"))
@@ -246,8 +242,8 @@ def conform_purchases(purchase_feed: DataFrame, tenants: DataFrame) -> DataFrame
 
 def prepare_purchases(purchase_feed: DataFrame, tenants: DataFrame, per_batch: bool = False) -> DataFrame:
     """Valid purchase lines, last per (tenant, order, product, line), with totals."""
-    df = keep_last(valid_rows(conform_purchases(purchase_feed, tenants)),
-                   _dedup_keys(["tenant_id", "order_number", "product_code", "line_number"], per_batch))
+    df = keep_valid(conform_purchases(purchase_feed, tenants),
+                   _dedup_keys(["tenant_id", "order_number", "product_code", "line_number"], per_batch), last=True)
     total = (F.col("quantity") * F.col("unit_cost")).cast(MONEY)
     net = F.greatest(total - F.col("discount"), F.lit(0)).cast(MONEY)
     return df.withColumns({
@@ -286,7 +282,7 @@ def conform_products(product_feed: DataFrame) -> DataFrame:
 
 def prepare_products(product_feed: DataFrame, per_batch: bool = False) -> DataFrame:
     """One row per product code (last in file order) with price ratio, margin and flags."""
-    df = keep_last(valid_rows(conform_products(product_feed)), _dedup_keys(["product_code"], per_batch))
+    df = keep_valid(conform_products(product_feed), _dedup_keys(["product_code"], per_batch), last=True)
     cost, price = F.col("unit_cost"), F.col("list_price")
     return df.withColumns({
         "cost_ratio": F.when(price != 0, F.round(F.try_divide(cost, price), 4)).otherwise(F.lit(0))
@@ -349,8 +345,8 @@ def prepare_customers(customer_feed: DataFrame, tenants: DataFrame, as_of, per_b
     """One row per (tenant, customer code), last in file order, with age,
     membership years and the loyalty tier derived from points."""
     as_of = _lit_date(as_of)
-    df = keep_last(valid_rows(conform_customers(customer_feed, tenants, as_of)),
-                   _dedup_keys(["tenant_id", "customer_code"], per_batch))
+    df = keep_valid(conform_customers(customer_feed, tenants, as_of),
+                   _dedup_keys(["tenant_id", "customer_code"], per_batch), last=True)
     years = F.floor(F.datediff(as_of, F.col("member_since")) / F.lit(365.25))
     return df.withColumns({
         "age": completed_years("birth_date", as_of),
@@ -403,8 +399,8 @@ def prepare_employees(employee_feed: DataFrame, tenants: DataFrame, as_of, per_b
     """One row per (tenant, employee code), last in file order, with age,
     tenure and the active flag."""
     as_of = _lit_date(as_of)
-    df = keep_last(valid_rows(conform_employees(employee_feed, tenants, as_of)),
-                   _dedup_keys(["tenant_id", "employee_code"], per_batch))
+    df = keep_valid(conform_employees(employee_feed, tenants, as_of),
+                   _dedup_keys(["tenant_id", "employee_code"], per_batch), last=True)
     hire, term = F.col("hire_date"), F.col("termination_date")
     open_days = F.datediff(as_of, hire)
     days = (
@@ -458,8 +454,8 @@ def conform_stores(store_feed: DataFrame, tenants: DataFrame) -> DataFrame:
 def prepare_stores(store_feed: DataFrame, tenants: DataFrame, as_of, per_batch: bool = False) -> DataFrame:
     """One row per (tenant, store code), last in file order, with store age and active flag."""
     as_of = _lit_date(as_of)
-    df = keep_last(valid_rows(conform_stores(store_feed, tenants)),
-                   _dedup_keys(["tenant_id", "store_code"], per_batch))
+    df = keep_valid(conform_stores(store_feed, tenants),
+                   _dedup_keys(["tenant_id", "store_code"], per_batch), last=True)
     return df.withColumns({
         "store_age_days": F.when(F.col("open_date").isNull(), F.lit(None).cast("int"))
         .otherwise(F.greatest(F.datediff(as_of, F.col("open_date")), F.lit(0))).cast("int"),
@@ -496,4 +492,4 @@ def conform_suppliers(supplier_feed: DataFrame) -> DataFrame:
 
 def prepare_suppliers(supplier_feed: DataFrame, per_batch: bool = False) -> DataFrame:
     """One row per supplier code, last in file order."""
-    return keep_last(valid_rows(conform_suppliers(supplier_feed)), _dedup_keys(["supplier_code"], per_batch))
+    return keep_valid(conform_suppliers(supplier_feed), _dedup_keys(["supplier_code"], per_batch), last=True)

@@ -62,3 +62,24 @@ def test_state_intervals_keep_old_value_on_null(spark):
         ("Mall", "A", d[0], dt.date(2024, 2, 4), False),
         ("Mall", "A", d[0], None, True),
     ]
+
+
+def test_keep_valid_equals_filter_then_dedup(spark):
+    from pyspark.sql import functions as F
+
+    from khohang.operators.dedup import keep_valid
+
+    rows = [
+        ("A", "bad1", "f1", 1, ["missing_date"]), ("A", "ok1", "f1", 2, []), ("A", "ok2", "f2", 1, []),
+        ("B", "bad", "f1", 3, ["missing_store"]),  # no valid row: the key disappears
+        ("C", "ok", "f1", 4, []), ("C", "ok", "f1", 4, []),
+    ]
+    df = spark.createDataFrame(rows, "code string, val string, source_file string, source_row int, "
+                                     "failed_rules array<string>")
+    order = ["source_file", "source_row"]
+    for last in (False, True):
+        got = {r.code: r.val for r in keep_valid(df, ["code"], last=last, order=order).collect()}
+        valid = df.where(F.size("failed_rules") == 0).drop("failed_rules")
+        want = {r.code: r.val for r in (keep_last if last else keep_first)(valid, ["code"], order).collect()}
+        assert got == want
+        assert "B" not in got

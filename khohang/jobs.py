@@ -8,6 +8,8 @@ dimensions, facts and marts are computed once per session and shared.
 from __future__ import annotations
 
 import datetime as _dt
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +23,10 @@ from khohang.plans import facts as FX
 from khohang.plans import marts as M
 from khohang.plans import prepare as P
 from khohang.plans import quality as Q
+from khohang.plans import refresh as R
 from khohang.plans import views as VW
 from khohang.plans.warehouse import DEFAULT_AS_OF, Warehouse
+from khohang.session import ensure_checkpoint_dir
 from khohang.sources import staging as S
 from khohang.sources.feeds import Feeds
 
@@ -536,3 +540,15 @@ def staging_reset(spark, root):
     }
     after = S.reset_staging(before, first_active_tenant(f))
     return S.reset_report(before, after)
+
+
+def refresh_all_marts(spark, root):
+    """Refresh every tenant's marts, then one tenant's again; rows per stored mart and tenant.
+
+    The tables go to a fresh folder under the session's checkpoint folder.
+    """
+    w = warehouse(spark, root)
+    out = os.path.join(ensure_checkpoint_dir(spark), f"marts-{uuid.uuid4().hex}")
+    R.refresh_marts(w, out)
+    R.refresh_marts(w, out, first_active_tenant(w.feeds))
+    return R.stored_mart_rows(spark, out, list(w.marts()))

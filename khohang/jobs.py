@@ -552,3 +552,18 @@ def refresh_all_marts(spark, root):
     R.refresh_marts(w, out)
     R.refresh_marts(w, out, first_active_tenant(w.feeds))
     return R.stored_mart_rows(spark, out, list(w.marts()))
+
+
+def cleared_fact_day(spark, root):
+    """Store the three facts, then clear the shown tenant's latest sales day from all of them."""
+    w = warehouse(spark, root)
+    facts = {
+        "sales_fact": w.sales_fact.select(FX.SALES_FACT_COLUMNS),
+        "stock_fact": w.stock_fact.select(FX.STOCK_FACT_COLUMNS),
+        "purchase_fact": w.purchase_fact.select(FX.PURCHASE_FACT_COLUMNS),
+    }
+    out = os.path.join(ensure_checkpoint_dir(spark), f"facts-{uuid.uuid4().hex}")
+    R.store_facts(facts, out)
+    tenant = first_active_tenant(w.feeds)
+    day = facts["sales_fact"].where(F.col("tenant_id") == tenant).agg(F.max("date_key")).collect()[0][0]
+    return R.clear_fact_day(spark, out, facts, tenant, day)

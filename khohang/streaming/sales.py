@@ -41,7 +41,7 @@ REJECT_KEY = FX.SALES_KEY + ["error_type"]
 STORED_COLUMNS = FX.SALES_FACT_COLUMNS + [c for c in ("sale_date", "store_code") if c not in FX.SALES_FACT_COLUMNS]
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path`` or None before its first append."""
     if not os.path.exists(path) and not path.startswith(("s3", "gs", "abfs", "hdfs")):
         return None
@@ -53,7 +53,7 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
 
 def _append_new(df: DataFrame, path: str, keys: list[str], partition: list[str]) -> int:
     """Append the rows of ``df`` whose ``keys`` are not stored yet; return their count."""
-    stored = _stored(df.sparkSession, path)
+    stored = stored_table(df.sparkSession, path)
     if stored is not None:
         df = df.join(stored.select(*keys), keys, "left_anti")
     df = df.checkpoint(eager=True)
@@ -77,7 +77,7 @@ def sales_batch_writer(warehouse: Warehouse, out_dir: str):
         prepared = P.prepare_sales(batch, warehouse.feeds.tenants, per_batch=True)
         outcomes = FX.sales_outcomes(prepared, warehouse.products, warehouse.stores, warehouse.customers,
                                      warehouse.employee_states).checkpoint(eager=True)
-        stored = _stored(spark, fact_path)
+        stored = stored_table(spark, fact_path)
         if stored is not None:
             # Keys already loaded by an earlier micro-batch are skipped, and a
             # line rejected now but loaded before is not quarantined again.

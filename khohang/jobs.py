@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from khohang.functions import vocab as V
 from khohang.functions.dates import COLUMN_FORMATS, parse_date, parse_with_format
 from khohang.plans import control as C
+from khohang.plans import daily as DL
 from khohang.plans import dashboards as B
 from khohang.plans import dimensions as D
 from khohang.plans import facts as FX
@@ -567,3 +568,11 @@ def cleared_fact_day(spark, root):
     tenant = first_active_tenant(w.feeds)
     day = facts["sales_fact"].where(F.col("tenant_id") == tenant).agg(F.max("date_key")).collect()[0][0]
     return R.clear_fact_day(spark, out, facts, tenant, day)
+
+
+def daily_load(spark, root):
+    """Run the whole daily load into a fresh folder under the session's
+    checkpoint folder; rows written per table and tenant."""
+    w = warehouse(spark, root)
+    out = os.path.join(ensure_checkpoint_dir(spark), f"daily-{uuid.uuid4().hex}")
+    return DL.written_rows(spark, out, DL.run_daily_load(w, out))

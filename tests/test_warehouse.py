@@ -40,3 +40,15 @@ def test_rfm_scores_are_in_range(spark, sample_dir):
         ~F.col("recency_score").between(1, 5) | ~F.col("frequency_score").between(1, 5)
         | ~F.col("monetary_score").between(1, 5) | ~F.col("rfm_grade").rlike("^[1-5]{3}$"))
     assert out.count() == 0
+
+
+def test_daily_load_writes_what_the_jobs_compute(spark, sample_dir, tmp_path):
+    from khohang.plans import daily
+
+    w = jobs.warehouse(spark, sample_dir)
+    tables = daily.run_daily_load(w, str(tmp_path))
+    counts = {(r.table_name, r.tenant_id): r.rows for r in daily.written_rows(spark, str(tmp_path), tables).collect()}
+    fact = {r.tenant_id: r["count"] for r in jobs.sales_fact(spark, sample_dir).groupBy("tenant_id").count().collect()}
+    assert fact and all(counts[("sales_fact", t)] == n for t, n in fact.items())
+    mart = {r.tenant_id: r["count"] for r in w.customer_rfm.groupBy("tenant_id").count().collect()}
+    assert all(counts[("customer_rfm", t)] == n for t, n in mart.items())

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from khohang.llm.components import connected_components
-from khohang.llm.words import mix, shingle_set, word_hashes
+from khohang.llm.words import mix, shingle_set, words_of
 
 BANDS, ROWS = 32, 6
 #: Shingle sets compared at once in a task.
@@ -45,7 +45,7 @@ def _minima(shingles: np.ndarray, factors: np.ndarray, terms: np.ndarray) -> np.
 
 def _sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
     for k in range(0, len(column), 1000):
-        hashes, begin = word_hashes(column[k : k + 1000].to_pylist())
+        hashes, _, begin = words_of(column[k : k + 1000].to_pylist())
         for i in range(len(begin) - 1):
             yield shingle_set(hashes[begin[i] : begin[i + 1]], words)
 

@@ -8,6 +8,7 @@ over the UTF-8 bytes of a whole batch, so no Python object is made per word.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 import numpy as np
 
@@ -49,8 +50,18 @@ def _is_space(data: np.ndarray) -> np.ndarray:
     return (data == 32) | ((data >= 9) & (data <= 13))
 
 
-def _window_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start positions and hashes of the words of bytes that end in white space."""
+class Words(NamedTuple):
+    """All words of some texts in order."""
+
+    hashes: np.ndarray
+    #: The last three bytes of each word as a number below 2**24.
+    endings: np.ndarray
+    #: Where each text's words begin, with one entry more than there are texts.
+    begin: np.ndarray
+
+
+def _window_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start positions, hashes and endings of the words of bytes that end in white space."""
     space = _is_space(data)
     edge = np.flatnonzero(space[1:] != space[:-1]) + 1
     if not space[0]:
@@ -58,33 +69,36 @@ def _window_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = edge[0::2], edge[1::2]
     running = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_CODES[data] * _UP.upto(len(data)), out=running[1:])
-    return starts, mix((running[ends] - running[starts]) * _DOWN.upto(len(data))[starts])
+    endings = data[ends - 1].astype(np.int32)
+    for k in (2, 3):
+        endings |= np.where(ends - k >= starts, data[ends - k].astype(np.int32), 0) << (8 * (k - 1))
+    return starts, mix((running[ends] - running[starts]) * _DOWN.upto(len(data))[starts]), endings
 
 
-def word_hashes(texts: Iterable[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of UTF-8 texts in order, and where each text's words begin.
+def words_of(texts: Iterable[bytes | None], fold: bool = True) -> Words:
+    """Find all words of UTF-8 texts, with A-Z lower-cased unless ``fold`` is off.
 
-    The second array has one entry more than there are texts. Null and blank
-    texts have no words. Windows are cut at white space, so the temporary
-    arrays stay small however long a text is.
+    Null and blank texts have no words. Windows are cut at white space, so the
+    temporary arrays stay small however long a text is.
     """
-    parts = [(t or b"").lower() for t in texts]
+    parts = [(t or b"").lower() if fold else t or b"" for t in texts]
     text_starts = np.cumsum([0] + [len(p) + 1 for p in parts])
     joined = b"\n".join(parts) + b"\n"
     data = np.frombuffer(joined, dtype=np.uint8)
-    starts, hashes, begin = [], [], 0
+    starts, hashes, endings, begin = [], [], [], 0
     while parts and begin < len(data):
         end, step = min(begin + _WINDOW, len(data)), _WINDOW
         while end < len(data) and not _is_space(data[end - 1 : end])[0]:
             gap = np.flatnonzero(_is_space(data[end : end + step]))
             end = end + int(gap[0]) + 1 if len(gap) else min(end + step, len(data))
-        at, found = _window_words(data[begin:end])
+        at, found, tails = _window_words(data[begin:end])
         starts.append(at + begin)
         hashes.append(found)
+        endings.append(tails)
         begin = end
     if not starts:
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(parts) + 1, dtype=np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), text_starts)
+        return Words(np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(len(parts) + 1, np.int64))
+    return Words(np.concatenate(hashes), np.concatenate(endings), np.searchsorted(np.concatenate(starts), text_starts))
 
 
 def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:

@@ -37,9 +37,7 @@ def parse_money(c, default=0, clamp_negative: bool = True) -> Column:
 
 def parse_int_trunc(c) -> Column:
     """Text to an integer truncated toward zero, NULL when unparseable."""
-    v = parse_decimal(c)
-    return F.when(v.isNull(), F.lit(None).cast("int")).otherwise(
-        F.when(v >= 0, F.floor(v)).otherwise(F.ceil(v)).try_cast("int"))
+    return parse_decimal(c).try_cast("int")
 
 
 def parse_quantity(c, default=0, min_value=None, below_min=None) -> Column:

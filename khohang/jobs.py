@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -296,12 +297,9 @@ def recent_error_log(spark, root):
 
 
 def _view_rows(views: dict[str, DataFrame]) -> DataFrame:
-    out = None
-    for name, df in views.items():
-        part = df.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("view_name"), "tenant_id", "rows")
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Rows of all views, each under its name; columns that a view lacks are null."""
+    named = [df.select(F.lit(name).alias("view_name"), "*") for name, df in views.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
 
 
 def mart_views(spark, root):
@@ -514,21 +512,12 @@ def staged_purchases(spark, root):
 
 
 def staged_master_snapshots(spark, root):
-    """Latest master snapshot per entity: rows per entity and tenant."""
+    """The last landed row per master code, as landed, of every entity."""
     f = Feeds(spark, root)
-    snapshots = {
-        "product": P.prepare_products(f.product_feed), "supplier": P.prepare_suppliers(f.supplier_feed),
-        "store": P.prepare_stores(f.store_feed, f.tenants, AS_OF),
-        "customer": P.prepare_customers(f.customer_feed, f.tenants, AS_OF),
-        "employee": P.prepare_employees(f.employee_feed, f.tenants, AS_OF),
-    }
-    out = None
-    for name, df in snapshots.items():
-        tenant = F.col("tenant_id") if "tenant_id" in df.columns else F.lit(C.SHARED)
-        part = df.groupBy(tenant.alias("tenant_id")).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("entity"), "tenant_id", "rows")
-        out = part if out is None else out.unionByName(part)
-    return out
+    feeds = {"product": f.product_feed, "supplier": f.supplier_feed, "store": f.store_feed,
+             "customer": f.customer_feed, "employee": f.employee_feed}
+    return _view_rows({e: S.last_per_code(df, f"{e}_code", f.tenants) for e, df in feeds.items()}).withColumnRenamed(
+        "view_name", "entity")
 
 
 def staging_reset(spark, root):

@@ -26,7 +26,12 @@ LINEAGE = ["source_file", "source_row", "loaded_at"]
 
 
 class Feeds:
-    """Lazy access to the landed tables under one folder."""
+    """Lazy access to the landed tables under one folder.
+
+    Cleansing is heavy per row. Where feeds land as a few large files, the
+    session setting ``khohang.feed.partitions`` deals their rows to that many
+    partitions first; unset, they stay as they were read.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -36,7 +41,8 @@ class Feeds:
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             df = self.spark.read.parquet(f"{self.root}/{name}.parquet")
-            self._cache[name] = spread(self.spark, df) if name in LARGE_FEEDS else df
+            parts = int(self.spark.conf.get("khohang.feed.partitions", "0"))
+            self._cache[name] = df.repartition(parts) if parts and name in LARGE_FEEDS else df
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -45,19 +51,6 @@ class Feeds:
         raise AttributeError(name)
 
 
-def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread a table read in fewer splits than the cluster has cores.
-
-    Cleansing is CPU-heavy per row, so a feed landed as one large file would
-    otherwise be cleansed by one task. Tables already read in enough splits
-    (the normal case for a large landing area) are left as they are.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def active_tenants(tenants: DataFrame) -> DataFrame:
     """Tenant ids whose ``is_active`` flag is set (the registry is small and fixed)."""
     return F.broadcast(tenants.where(F.col("is_active")).select("tenant_id").distinct())

@@ -32,6 +32,7 @@ from pyspark.sql.types import StructType
 from khohang.plans import facts as FX
 from khohang.plans import prepare as P
 from khohang.plans.warehouse import Warehouse
+from khohang.sources.storage import stored_table
 
 FACT = "sales_fact"
 REJECTS = "sales_rejects"
@@ -41,16 +42,6 @@ REJECT_KEY = FX.SALES_KEY + ["error_type"]
 STORED_COLUMNS = FX.SALES_FACT_COLUMNS + [c for c in ("sale_date", "store_code") if c not in FX.SALES_FACT_COLUMNS]
 
 
-def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path`` or None before its first append."""
-    if not os.path.exists(path) and not path.startswith(("s3", "gs", "abfs", "hdfs")):
-        return None
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # no data files yet
-        return None
-
-
 def _append_new(df: DataFrame, path: str, keys: list[str], partition: list[str]) -> int:
     """Append the rows of ``df`` whose ``keys`` are not stored yet; return their count."""
     stored = stored_table(df.sparkSession, path)

@@ -23,7 +23,7 @@ from khohang.operators.dedup import keep_last
 from khohang.plans import facts as FX
 from khohang.plans import prepare as P
 from khohang.plans.warehouse import Warehouse
-from khohang.streaming.sales import stored_table
+from khohang.sources.storage import stored_table
 
 FACT = "stock_fact"
 PARTITIONS = ["tenant_id", "snapshot_month"]

@@ -56,29 +56,36 @@ def first_chain() -> Chain:
 
 def expected_counts(chain: Chain, segments: np.ndarray) -> Chain:
     """Baum-Welch counts of segments (one per row), by scaled forward and backward passes."""
-    emits = np.vstack([chain.emits, np.ones(STATES)]).astype(np.float32)
+    # States come first, so that every step works on long rows.
+    emits = np.ascontiguousarray(np.vstack([chain.emits, np.ones(STATES)]).T, dtype=np.float32)
     moves = chain.moves.astype(np.float32)
-    n, length = segments.shape
-    forward = np.empty((length, n, STATES), dtype=np.float32)
-    scales = np.empty((length, n, 1), dtype=np.float32)
-    state = np.broadcast_to(chain.start.astype(np.float32), (n, STATES))
+    onward = np.ascontiguousarray(moves.T)
+    columns = np.ascontiguousarray(segments.T).astype(np.int64)
+    length, n = columns.shape
+    forward = np.empty((length, STATES, n), dtype=np.float32)
+    seen = np.empty((length, STATES, n), dtype=np.float32)
+    state = np.repeat(chain.start.astype(np.float32)[:, None], n, axis=1)
     for t in range(length):
-        state = (state if t == 0 else state @ moves) * emits[segments[:, t]]
-        scales[t] = np.maximum(state.sum(axis=1, keepdims=True), 1e-30)
-        state = forward[t] = state / scales[t]
+        # Emissions divided by the scale serve the backward pass as well.
+        np.take(emits, columns[t], axis=1, out=seen[t])
+        state = (state if t == 0 else onward @ state) * seen[t]
+        scale = 1 / np.maximum(state.sum(axis=0), np.float32(1e-30))
+        state = np.multiply(state, scale, out=forward[t])
+        seen[t] *= scale
     counts = Chain(np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((SYMBOLS + 1, STATES)))
-    backward = np.ones((n, STATES), dtype=np.float32)
+    total = np.zeros((STATES, SYMBOLS + 2))
+    backward = np.ones((STATES, n), dtype=np.float32)
     for t in range(length - 1, -1, -1):
-        real = segments[:, t] != _GAP
-        held = (forward[t] * backward)[real]
+        held = forward[t] * backward
         for k in range(STATES):
-            counts.emits[:, k] += np.bincount(segments[real, t], held[:, k], minlength=SYMBOLS + 1)
+            total[k] += np.bincount(columns[t], held[k], minlength=SYMBOLS + 2)
         if t == 0:
-            counts.start[:] = held.sum(axis=0)
+            counts.start[:] = held.sum(axis=1)
         else:
-            ahead = emits[segments[:, t]] * backward / scales[t]
-            counts.moves[:] += (forward[t - 1][real].T @ ahead[real]) * moves
-            backward = ahead @ moves.T
+            ahead = seen[t] * backward
+            counts.moves[:] += (forward[t - 1] @ (ahead * (columns[t] != _GAP)).T) * moves
+            backward = moves @ ahead
+    counts.emits[:] = total[:, : SYMBOLS + 1].T
     return counts
 
 
@@ -143,24 +150,37 @@ def log_likelihoods(chain: Chain, symbols: np.ndarray, begin: np.ndarray) -> np.
     return result
 
 
+def _distinct(texts: list[bytes | None], trains: list[bool]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words of some texts, their symbols, and their counts in training texts."""
+    hashes, symbols, begin = _tokens(texts)
+    weights = np.repeat(np.array(trains, dtype=np.int64), np.diff(begin))
+    words, at, where = np.unique(hashes, return_index=True, return_inverse=True)
+    return words.view(np.int64), symbols[at], np.bincount(where, weights, minlength=len(words)).astype(np.int64)
+
+
+def symbol_totals(docs: DataFrame) -> DataFrame:
+    """Tokens and kinds of words per symbol, over all rows of ``text``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = _distinct(batch.column(0).to_pylist(), [True] * batch.num_rows)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "symbol", "n"])
+
+    words = docs.select("text").mapInArrow(count, "word long, symbol short, n long").groupBy("word", "symbol").agg(F.sum("n").alias("n"))
+    return words.groupBy("symbol").agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
+
+
 def word_table(docs: DataFrame) -> DataFrame:
-    """Per block, every distinct word with its symbol and its count in training texts.
+    """Per block, every distinct word with its count in training texts.
 
     ``docs`` has block, text and trains, and is already dealt by block.
     """
 
     def collect(table: pa.Table) -> pa.Table:
-        hashes, symbols, begin = _tokens(table["text"].to_pylist())
-        trains = np.repeat(np.array(table["trains"].to_pylist(), dtype=np.int64), np.diff(begin))
-        words, at, where = np.unique(hashes, return_index=True, return_inverse=True)
-        return pa.table({
-            "block": pa.array(np.full(len(words), table["block"][0].as_py()), pa.int32()),
-            "word": words.view(np.int64),
-            "symbol": pa.array(symbols[at], pa.int16()),
-            "n": np.bincount(where, trains, minlength=len(words)).astype(np.int64),
-        })
+        words, _, n = _distinct(table["text"].to_pylist(), table["trains"].to_pylist())
+        return pa.table({"block": pa.array(np.full(len(words), table["block"][0].as_py()), pa.int32()), "word": words, "n": n})
 
-    return docs.groupBy("block").applyInArrow(collect, "block int, word long, symbol short, n long")
+    return docs.groupBy("block").applyInArrow(collect, "block int, word long, n long")
 
 
 def text_scores(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str = "text", rounds: int = ROUNDS) -> DataFrame:
@@ -180,7 +200,7 @@ def text_scores(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_co
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(blocks)).cast("int")).repartition(parts, "block")
     table = word_table(dealt)
 
-    by_symbol = table.groupBy("word", "symbol").agg(F.sum("n").alias("n")).where("n > 0").groupBy("symbol").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).toArrow()
+    by_symbol = symbol_totals(rows.where("trains")).toArrow()
     tokens, kinds = (int(sum(by_symbol[c].to_pylist())) for c in ("n", "kinds"))
     shares = np.full(SYMBOLS + 1, SMOOTHING)
     shares[by_symbol["symbol"].to_numpy()] += by_symbol["n"].to_numpy() + SMOOTHING * by_symbol["kinds"].to_numpy()

@@ -192,10 +192,10 @@ def test_forward_recursion_equals_the_sum_over_all_paths():
 
 
 def test_language_model_learns_and_counts(spark, odd, empty):
-    rows = odd.where("doc_id IS NOT NULL")
-    found = {r.doc_id: r for r in hidden_markov.text_scores(rows, F.col("doc_id") != 8, rounds=2).collect()}
+    found = {r.doc_id: r for r in hidden_markov.text_scores(odd, F.col("doc_id") != 8, rounds=2).collect()}
     assert found[0].n_tokens == 1 and found[8].n_tokens == 122 and found[8].n_known == 121
     assert all(r.score < 0 and np.isfinite(r.score) for r in found.values())
+    assert hidden_markov.text_scores(empty, F.lit(True), rounds=1).count() == 0
 
 
 def test_classifier_separates_held_out_texts(spark):

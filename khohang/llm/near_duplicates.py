@@ -95,29 +95,33 @@ def _shingle_table(docs: DataFrame, id_col: str, text_col: str, words: int, want
 def confirmed_links(requests: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Compare, within each (room, block), the askers' sets with all others' sets.
 
-    ``requests`` has id, room, block and asks. Returns ``a`` and ``b``, ids whose
-    sets share at least ``percent`` hundredths of their union.
+    ``requests`` has id, room, block and asks. Sets are close if they share at
+    least ``percent`` hundredths of their union. Returns ``a`` and ``b``: links
+    that join just the ids that the close pairs of a block would join, fewer
+    than the block has ids.
     """
 
     def compare(table: pa.Table) -> pa.Table:
-        ids = table["id"].to_numpy()
+        ids, nodes = np.unique(table["id"].to_numpy(), return_inverse=True)
         asks = np.array(table["asks"].to_pylist(), dtype=bool)
         found = [np.frombuffer(b, dtype=np.uint64) for b in table["shingles"].to_pylist()]
         sizes = np.array([len(s) for s in found])
         known, places = np.unique(np.concatenate(found), return_inverse=True)
         starts = np.cumsum(sizes) - sizes
         held = np.zeros(len(known), dtype=np.int64)
-        left, right = [], []
+        group = np.arange(len(ids))
         for i in np.flatnonzero(asks):
+            if not group.any():  # all ids are joined already
+                break
             mine = places[starts[i] : starts[i] + sizes[i]]
             held[mine] = 1
             shared = np.add.reduceat(held[places], starts)
             held[mine] = 0
-            close = np.flatnonzero(100 * shared >= percent * (sizes + sizes[i] - shared))
-            close = close[ids[close] != ids[i]]
-            left.append(np.full(len(close), ids[i]))
-            right.append(ids[close])
-        return pa.table({"a": np.concatenate([np.zeros(0, np.int64), *left]), "b": np.concatenate([np.zeros(0, np.int64), *right])})
+            close = 100 * shared >= percent * (sizes + sizes[i] - shared)
+            joined = np.unique(group[nodes[close]])
+            group[np.isin(group, joined)] = joined[0]
+        moved = group != np.arange(len(ids))
+        return pa.table({"a": ids[moved], "b": ids[group[moved]]})
 
     return requests.join(sets, "id").groupBy("room", "block").applyInArrow(compare, "a long, b long")
 

@@ -30,6 +30,7 @@ from khohang.plans import views as VW
 from khohang.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from khohang.session import ensure_checkpoint_dir
 from khohang.sources import staging as S
+from khohang.sources.delimited import read_delimited
 from khohang.sources.feeds import Feeds
 
 # Reference date of age, membership, tenure and recency measures.
@@ -565,3 +566,10 @@ def daily_load(spark, root):
     w = warehouse(spark, root)
     out = os.path.join(ensure_checkpoint_dir(spark), f"daily-{uuid.uuid4().hex}")
     return DL.written_rows(spark, out, DL.run_daily_load(w, out))
+
+
+# ---------------------------------------------------------------- landed files
+
+def delimited_rows(spark, root):
+    """Rows of all product and supplier files, with those that cannot be used kept aside."""
+    return read_delimited(Feeds(spark, root).table("delimited_files"))

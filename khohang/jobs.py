@@ -31,6 +31,7 @@ from khohang.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from khohang.session import ensure_checkpoint_dir
 from khohang.sources import staging as S
 from khohang.sources.delimited import read_delimited
+from khohang.sources.workbooks import read_workbooks
 from khohang.sources.feeds import Feeds
 
 # Reference date of age, membership, tenure and recency measures.
@@ -573,3 +574,8 @@ def daily_load(spark, root):
 def delimited_rows(spark, root):
     """Rows of all product and supplier files, with those that cannot be used kept aside."""
     return read_delimited(Feeds(spark, root).table("delimited_files"))
+
+
+def workbook_rows(spark, root):
+    """Rows of all tenants' workbooks, as values by header."""
+    return read_workbooks(Feeds(spark, root).table("workbook_files"))

@@ -75,9 +75,15 @@ def _curve(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(slope), float(shift)
 
 
-def fit(labelled: DataFrame) -> Classifier:
-    """Learn from ``text`` (binary) and ``good`` (0 or 1); null labels are left out."""
-    labelled = labelled.where("good IS NOT NULL")
+def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Classifier:
+    """Learn from the texts of ``docs`` whose id has a row in ``labels`` with ``good``, 0 or 1.
+
+    Null ids and null labels are left out. Texts move between machines once, for
+    the n-gram counts; the sample is drawn by id and finds its texts in place.
+    """
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").cast("binary").alias("text"))
+    labels = labels.where(F.col(id_col).isNotNull() & F.col("good").isNotNull()).select(F.col(id_col).alias("id"), F.col("good").cast("int").alias("good"))
+    labelled = texts.join(labels.hint("shuffle_hash"), "id")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, 1 << BITS), dtype=np.int64)
@@ -95,17 +101,20 @@ def fit(labelled: DataFrame) -> Classifier:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [indicators(t).astype(np.int32).tobytes() for t in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(sets, pa.binary()), batch.column(1)], ["held", "good"])
+            sets = [indicators(t).astype(np.int32).tobytes() for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary()), batch.column(2)], ["id", "held", "good"])
 
-    # The rarer class gives up to half of the sample. The draw is by a hash of the text, so it is the same in every run.
-    sizes = {r["good"]: r["n"] for r in labelled.groupBy("good").agg(F.count("*").alias("n")).collect()}
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
+    # The rarer class gives up to half of the sample. The draw is by a hash of the id, so it is the same in every run.
+    sizes = {r["good"]: r["n"] for r in labels.groupBy("good").agg(F.count("*").alias("n")).collect()}
+    drawn = F.pmod(F.xxhash64("id"), F.lit(1_000_000))
     wanted = F.lit(False)
     for good, n in sizes.items():
         others = sum(sizes.values()) - n
         wanted |= (F.col("good") == good) & (drawn < int(1_000_000 * min(1.0, max(FIT_TEXTS / 2, FIT_TEXTS - others) / n)))
-    sample = labelled.where(wanted).select("text", F.col("good").cast("int").alias("good")).mapInArrow(encode, "held binary, good int").toArrow()
+    # About FIT_TEXTS ids at any size of the tables, so they can go to every machine.
+    chosen = F.broadcast(labels.where(wanted).dropDuplicates(["id"]))
+    kind = docs.schema[id_col].dataType.simpleString()
+    sample = texts.join(chosen, "id").mapInArrow(encode, f"id {kind}, held binary, good int").dropDuplicates(["id"]).toArrow().sort_by("id")
     sets = [np.frombuffer(b, np.int32) for b in sample["held"].to_pylist()]
     good = sample["good"].to_numpy() == 1
     if not len(sets) or good.all() or not good.any():

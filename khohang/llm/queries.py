@@ -90,8 +90,7 @@ def quality_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learned from four fifths of the labelled ones."""
     docs = _table(spark, folder, "documents")
     labels = _table(spark, folder, "labels").where(_share("doc_id", 5) != 0).select("doc_id", F.col("quality").alias("good"))
-    labelled = docs.join(labels.hint("shuffle_hash"), "doc_id").select(F.col("text").cast("binary").alias("text"), "good")
-    scores = quality_classifier.quality_scores(docs, quality_classifier.fit(labelled))
+    scores = quality_classifier.quality_scores(docs, quality_classifier.fit(docs, labels))
     return scores.select("doc_id", (_share("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 

@@ -204,7 +204,7 @@ def test_classifier_separates_held_out_texts(spark):
     bad = [" ".join(draw.choice(["t##", "r**", "s$$", "c%%"], 30)) for _ in range(60)]
     rows = [(i, t, int(i < 60)) for i, t in enumerate(good + bad)] + [(500, None, None), (501, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, good int")
-    model = quality_classifier.fit(docs.where("doc_id % 3 <> 0").select(F.col("text").cast("binary").alias("text"), "good"))
+    model = quality_classifier.fit(docs, docs.where("doc_id % 3 <> 0").select("doc_id", "good"))
     scores = {r.doc_id: r.score for r in quality_classifier.quality_scores(docs, model).collect()}
     assert min(scores[i] for i in range(0, 60, 3)) > max(scores[i] for i in range(60, 120, 3))
     assert all(0 <= s <= 1 for s in scores.values())

@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of a node to the smallest node around it."""
+    """Link every larger neighbour of a node to the smallest node around it.
+
+    The small star that follows removes repeated links.
+    """
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     least = both.groupBy("u").agg(F.min("v").alias("m"))
     return (
         both.where("v > u")
         .join(least, "u")
         .select(F.col("v").alias("u"), F.least("u", "m").alias("v"))
-        .distinct()
     )
 
 

@@ -200,8 +200,10 @@ def near_duplicates(
     parts = connected_components(links).withColumnRenamed("component", "part")
     clouds = connected_components(pairs).withColumnRenamed("component", "cloud")
     placed = clouds.join(parts, "node", "left").select(F.col("node").alias("id"), "cloud", F.coalesce("part", "node").alias("part"))
-    more = confirmed_links(_rest_requests(placed), sets, percent)
-    groups = connected_components(links.unionByName(more)).withColumnRenamed("node", "first")
+    more = confirmed_links(_rest_requests(placed), sets, percent).checkpoint()
+    # The parts are joined components already; only further links can change them.
+    groups = parts if more.isEmpty() else connected_components(parts.toDF("a", "b").unionByName(more)).toDF("node", "part")
+    groups = groups.toDF("first", "component")
     component = members.select("id", "first").distinct().join(groups, "first", "left").select("id", F.coalesce("component", "first").alias("component_id"))
     return signed.join(component, "id", "left").select(
         F.col("id").alias(id_col),

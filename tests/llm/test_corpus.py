@@ -172,6 +172,22 @@ def test_quality_rules_count_words_lines_and_repeats(spark, empty):
     assert found[4].kept and quality_rules.judged(empty).count() == 0
 
 
+@pytest.mark.parametrize("changed", [0, 1])
+def test_many_copies_do_not_reject_other_texts_of_their_language(spark, changed):
+    ensure_checkpoint_dir(spark)
+    draw = np.random.default_rng(4)
+    syllables = [a + b for a in "bcdlmnprst" for b in "aeiou"]
+    vocabulary = ["".join(draw.choice(syllables, draw.integers(1, 5))) for _ in range(2000)]
+    texts = [list(draw.choice(vocabulary, 150)) for _ in range(600)]
+    copies = [list(texts[0]) for _ in range(400)]
+    for copy in copies:
+        for place in draw.integers(0, 150, changed):
+            copy[place] = draw.choice(vocabulary)
+    rows = [(i, " ".join(t), "en" if 60 <= i < 600 else "es") for i, t in enumerate(texts + copies)]
+    found = quality_rules.judged(spark.createDataFrame(rows, "doc_id long, text string, lang string")).select("doc.doc_id", "kept").collect()
+    assert len(found) == 1000 and sum(r.kept for r in found) >= 990 and sum(r.kept for r in found if r.doc_id < 60) >= 59
+
+
 def test_kneser_ney_probabilities_sum_to_one():
     grams, _ = quality_rules._grams(["the cat sat on the mat and the rat", "another text, with more words."])
     values, counts = np.unique(grams, return_counts=True)

@@ -20,9 +20,15 @@ PATTERNS = {
     "secret": r"(?i:(?<![a-z0-9])(?:password|passwd|pwd|token|secret|api_?key)\s{0,3}[=:]\s{0,3}[\x22']?[^\s\x22']{8,}+[\x22']?)",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)",
     "date": r"(?<![\d/-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d/\d\d/(?:19|20)\d\d)(?![\d/-])",
-    "phone": r"(?<![\p{L}\p{N}+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\p{L}\p{N}]|-\d)",
-    "card": r"(?<![\p{L}\p{N}-])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}]|-\d)",
+    # With a country code or brackets, or as written within a country: 030 1234 5678, 988 555 2485, 91-1234-5678.
+    # Neither a run of years nor the end of a number with thousands separators.
+    "phone": r"(?<![\p{L}\p{N}+])(?!\(?(?:19|20)\d\d\)?[ .-]{1,2}(?:19|20)\d\d[ .-](?:19|20)\d\d)(?!(?<=\d[ .,])\d{3}[ .]\d{3}[ .]\d{3}(?!\d))"
+    r"(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}|\(\d{2}\) ?\d{3,4}[ .-]\d{4}|\(\d{3,4}\) ?\d{3,4}[ .-]\d{3,4}"
+    r"|0\d{1,3}[ .-]\d{3,4}[ .-]\d{3,4}|[2-9]\d\d[ .-][2-9]\d\d[ .-]\d{4}|\d{2,4}-\d{3,4}-\d{3,4})(?![\p{L}\p{N}]|-\d)",
 }
+_CARD_START, _CARD_END = r"(?<![\p{L}\p{N}]|\p{L}-)", r"(?![\p{L}\p{N}])"
+#: An unbroken run of digits, or the groups that cards are printed in. No grouped card begins with a year.
+_CARD = r"\d{13,19}|(?!(?:19|20)\d\d[ -])\d{4}(?:(?:[ -]\d{4}){3}(?:[ -]\d{3})?|[ -]\d{6}[ -]\d{4,5})|\d{6}[ -]\d{13}"
 _ROUNDS = 8
 _FIRST_DAY, _DAYS = "1900-01-01", (17, 4297)
 
@@ -62,6 +68,30 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(worth, F.lit(0), lambda a, b: a + b)
 
 
+def _cards(text: Column) -> Column:
+    """All card numbers with a right check digit, as written, joined by bars.
+
+    Candidates may overlap, so that a number beside a card never hides it. Of
+    four groups of four and one of three, the last may be a security code.
+    """
+    found = F.regexp_extract_all(text, F.lit(rf"(?=\d){_CARD_START}(?=({_CARD}){_CARD_END})"), F.lit(1))
+    forms = F.array_distinct(F.flatten(F.transform(found, lambda c: F.array(F.substring(c, 1, 19), c))))
+
+    def valid(form: Column) -> Column:
+        digits = F.regexp_replace(form, r"\D", "")
+        return (_luhn_sum(F.substring(digits, F.lit(1), F.length(digits) - 1)) + F.substring(digits, -1, 1).cast("int")) % 10 == 0
+
+    return F.array_join(F.filter(forms, valid), "|")
+
+
+def _searched(cards: Column) -> Column:
+    """The pattern of all personal data of a text with these cards; no phone number reaches into a card."""
+    *others, phone = PATTERNS.values()
+    start = F.concat(F.lit("(?!(?:"), cards, F.lit(rf"){_CARD_END})\d{{"))
+    with_cards = F.concat(F.lit("|".join(others) + f"|{_CARD_START}(?:"), cards, F.lit(f"){_CARD_END}|"), F.replace(F.lit(phone), F.lit(r"\d{"), start))
+    return F.when(cards == "", F.lit("|".join(PATTERNS.values()))).otherwise(with_cards)
+
+
 def _in_form(form: Column, digits: Column) -> Column:
     """Put new digits in the places of the old ones, from the last backwards."""
     n_kept = F.length(F.regexp_replace(form, r"\D", "")) - F.length(digits)
@@ -98,8 +128,7 @@ def _pseudonym(found: Column, key: str) -> Column:
     body = F.substring(digits, F.lit(1), F.length(digits) - 1)
     new_body = _permuted_digits(key, "card", body)
     checked = F.aggregate(F.array(new_body), F.lit(""), lambda _, b: F.concat(b, ((10 - _luhn_sum(b) % 10) % 10).cast("string")))
-    valid = (_luhn_sum(body) + F.substring(digits, -1, 1).cast("int")) % 10 == 0
-    card = F.when(valid, _in_form(found, checked)).otherwise(found)
+    card = _in_form(found, checked)
 
     return (
         F.when(whole("email"), mail)
@@ -120,8 +149,11 @@ def with_pseudonyms(docs: DataFrame, key: str, text_col: str = "text") -> DataFr
     pseudonyms in every run; without it they cannot be traced back.
     """
     text = F.col(text_col)
-    every = "|".join(PATTERNS.values())
-    between = F.split(text, every, -1)
-    new = F.transform(F.regexp_extract_all(text, F.lit(every), F.lit(0)), lambda found: _pseudonym(found, key))
-    pairs = F.zip_with(between, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    return docs.withColumn(text_col, F.when(text.rlike(r"[@\d]|(?i:password|passwd|pwd|token|secret|api_?key|akia|asia)"), F.array_join(pairs, "")).otherwise(text))
+
+    def replaced(every: Column) -> Column:
+        new = F.transform(F.regexp_extract_all(text, every, F.lit(0)), lambda found: _pseudonym(found, key))
+        return F.array_join(F.zip_with(F.split(text, every, -1), new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+
+    # Arrays of one element, so that the cards and the pattern are found once per text.
+    patterns = F.transform(F.array(_cards(text)), _searched)
+    return docs.withColumn(text_col, F.when(text.rlike(r"[@\d]|(?i:password|passwd|pwd|token|secret|api_?key|akia|asia)"), F.transform(patterns, replaced)[0]).otherwise(text))

@@ -161,6 +161,23 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert (sum(int(d) for d in card[1::2]) + sum(sum(divmod(2 * int(d), 10)) for d in card[0::2])) % 10 == 0
 
 
+def _pseudonyms(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    return [r.text for r in personal_data.with_pseudonyms(rows, "key").orderBy("doc_id").collect()]
+
+
+def test_grouped_cards_keep_their_link_and_amounts_stay(spark):
+    # Card and phone numbers below are made up for this test.
+    cards = ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "378282246310005", "3782 822463 10005"]
+    new = _pseudonyms(spark, cards)
+    assert all(a != b and len(a) == len(b) for a, b in zip(cards, new, strict=True))
+    assert len({n.replace(" ", "").replace("-", "") for n in new}) == 2
+    plain = ["12.500.000 people", "2019 2020 2021", "2019-2020-2021", "1 012 345 678", "12 500 000", "4111 1111 1111 1112", "2019 2020 2021 2022 2023 2024"]
+    assert _pseudonyms(spark, plain) == plain
+    phones = ["+1 (988) 555-2485", "(988) 555-2485", "988-555-2485", "988 555 2485", "+44 20 7946 0958", "030 1234 5678", "0912 345 678"]
+    assert not set(phones) & set(_pseudonyms(spark, phones))
+
+
 def test_quality_rules_count_words_lines_and_repeats(spark, empty):
     ensure_checkpoint_dir(spark)
     rows = [(1, "a b c a b c", "en"), (2, "x\n\nx\ny #1 <b>", None), (3, None, "en"), (4, " ".join(f"w{i}" for i in range(60)), "en")]

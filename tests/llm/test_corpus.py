@@ -178,6 +178,16 @@ def test_grouped_cards_keep_their_link_and_amounts_stay(spark):
     assert not set(phones) & set(_pseudonyms(spark, phones))
 
 
+def test_numbers_beside_a_card_do_not_hide_it(spark):
+    # Card and phone numbers below are made up for this test.
+    for card in ("4111111111111111", "4111 1111 1111 1111"):
+        new = _pseudonyms(spark, [card])[0]
+        forms = ["{} 123", "{} 12/25", "{} 2025", "12 {}", "2024 {}", "4822 {}", "0800 {}", "{}-123", "12-{}", "7 {} 9", "{} {}"]
+        assert _pseudonyms(spark, [f.replace("{}", card) for f in forms]) == [f.replace("{}", new) for f in forms]
+        both = _pseudonyms(spark, [f"{card} 988 555 2485", f"+1 988 555 2485 {card}"])
+        assert all(new in b and "555 2485" not in b for b in both)
+
+
 def test_quality_rules_count_words_lines_and_repeats(spark, empty):
     ensure_checkpoint_dir(spark)
     rows = [(1, "a b c a b c", "en"), (2, "x\n\nx\ny #1 <b>", None), (3, None, "en"), (4, " ".join(f"w{i}" for i in range(60)), "en")]

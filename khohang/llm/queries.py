@@ -8,13 +8,13 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from khohang.llm import byte_bpe, exact_duplicates, hidden_markov, near_duplicates, packing, personal_data, quality_classifier, quality_rules, token_counts, web_archives
+from khohang.llm import byte_bpe, exact_duplicates, hidden_markov, infilling, near_duplicates, packing, personal_data, quality_classifier, quality_rules, repeated_passages, token_alignment, token_counts, web_archives
 from khohang.llm.word_tokens import tokenizer_path
 from khohang.session import ensure_checkpoint_dir
 
 #: Session setting with the secret key of the pseudonyms.
 KEY_SETTING = "khohang.pseudonym.key"
-WORD_TOKENIZER, BYTE_RANKS = "word_bpe_49k.json", "byte_bpe_50k.tiktoken"
+WORD_TOKENIZER, BYTE_RANKS, PIECE_MODEL = "word_bpe_49k.json", "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 TOKEN_LIMIT, SEQUENCE_TOKENS = 2048, 4096
 
 
@@ -102,3 +102,25 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with pseudonyms in place of personal data."""
     return personal_data.with_pseudonyms(_table(spark, folder, "documents"), pseudonym_key(spark))
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Half of the documents rearranged for learning to fill gaps, each restored again, as digests."""
+    pieces = infilling.infilled_pieces(_table(spark, folder, "documents"), seed=42)
+    return infilling.restored(infilling.with_output_digest(pieces)).select(
+        F.col("id").alias("doc_id"), "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256"
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how common their links are."""
+    found = token_alignment.aligned_texts(_table(spark, folder, "documents"), tokenizer_path(None, BYTE_RANKS), tokenizer_path(None, PIECE_MODEL))
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur elsewhere."""
+    found = repeated_passages.repeated_passages(_table(spark, folder, "documents"), width=200)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("rest", 256).alias("kept_sha256"))

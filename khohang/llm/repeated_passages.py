@@ -4,11 +4,11 @@ A byte is repeated if it lies in a window of fixed width whose text also starts
 somewhere else. Comparing all windows at once would need a suffix array of the
 whole corpus. Instead, every window names its anchor, the short gram within it
 that hashes lowest, and equal windows name equal anchors. Neighbouring windows
-with one anchor form a run. Runs whose anchor occurs once are unique. If all
-runs with an anchor are equal, all of them are repeated. Only where runs with one
-anchor differ, at the ends of copied passages, their texts are gathered and put
-into suffix order: the previous and the next smaller position of a suffix in
-that order hold its longest match further ahead in the text.
+with one anchor form a run. Runs whose anchor occurs once are unique, and equal
+runs are repeated as a whole. Where different runs have one anchor, at the ends
+of copied passages, one text of each is gathered and put into suffix order: the
+previous and the next smaller position of a suffix in that order hold its longest
+match further ahead in the text.
 """
 
 from __future__ import annotations
@@ -27,9 +27,9 @@ GRAM = 48
 #: Bytes whose windows are looked at together.
 BLOCK = 1 << 19
 #: Bytes of text put into suffix order at once.
-SORTED = 4_000_000
-#: With more runs than this around one anchor, their windows are counted one by one instead.
-CROWDED = 10_000
+SORTED = 1_000_000
+#: With more different runs than this around one anchor, their windows are counted one by one instead.
+CROWDED = 3000
 
 _FACTOR = 0x9E3779B97F4A7C15
 _CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_FACTOR))
@@ -161,9 +161,10 @@ def _anchors(texts: DataFrame, width: int) -> DataFrame:
 
 def _run_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """Cut the wanted runs out of their texts."""
-    lists = wanted.groupBy("k1", "k2").agg(F.collect_set(F.struct("gram", "start", "size", "crowded")).alias("runs"))
-    cut = F.transform("runs", lambda r: F.struct(r.gram.alias("gram"), r.start.alias("start"), r.crowded.alias("crowded"), F.substring("text", r.start.cast("int") + 1, r.size.cast("int")).alias("text")))
-    return texts.join(lists, ["k1", "k2"]).select("k1", "k2", F.explode(cut).alias("r")).select("k1", "k2", "r.*")
+    lists = wanted.groupBy("k1", "k2").agg(F.collect_list(F.struct("gram", "start", "size")).alias("runs"))
+    cut = F.transform("runs", lambda r: F.struct(r.gram.alias("gram"), r.start.alias("start"), F.substring("text", r.start.cast("int") + 1, r.size.cast("int")).alias("text")))
+    # The id is kept so that this join reads the same shuffled texts as the final one.
+    return texts.join(lists, ["k1", "k2"]).select("id", "k1", "k2", F.explode(cut).alias("r")).select("id", "k1", "k2", "r.gram", "r.start", F.col("r.text").alias("text"))
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -225,15 +226,19 @@ def repeated_passages(docs: DataFrame, width: int = 200, id_col: str = "doc_id",
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.xxhash64(text).alias("k1"), F.xxhash64(F.lit(1), text).alias("k2"), text.cast("binary").alias("text"))
     anchors = _anchors(texts, width)
     shared = anchors.groupBy("gram").agg(F.count("*").alias("n"), F.min("run").alias("least"), F.max("run").alias("most")).where("n > 1")
-    kinds = shared.select("gram", (F.col("least") == F.col("most")).alias("alike"), (F.col("n") > CROWDED).alias("crowded")).checkpoint()
-    found = anchors.join(kinds, "gram").drop("run").checkpoint()
-    runs = _run_texts(texts, found.where("not alike"))
-    spans = (
-        found.where("alike").select("k1", "k2", "start", (F.col("start") + F.col("size")).alias("end"))
-        .unionByName(_matched_in_order(runs.where("not crowded"), width))
-        .unionByName(_matched_by_count(runs.where("crowded"), width))
-        .groupBy("k1", "k2").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    found = anchors.join(shared.select("gram", (F.col("least") == F.col("most")).alias("alike")).checkpoint(), "gram").checkpoint()
+    place = F.struct("k1", "k2", "start", "size")
+    runs = found.where("not alike").groupBy("gram", "run").agg(F.count("*").alias("n"), F.min(place).alias("one")).checkpoint()
+    crowded = runs.groupBy("gram").count().where(F.col("count") > CROWDED).select("gram").checkpoint()
+    copied = found.where("alike").select("k1", "k2", "start", "size").unionByName(
+        found.where("not alike").join(runs.where("n > 1"), ["gram", "run"], "left_semi").select("k1", "k2", "start", "size")
     )
+    one_each = runs.select("gram", "one.*")
+    matched = _matched_in_order(_run_texts(texts, one_each.join(crowded, "gram", "left_anti")), width)
+    if not crowded.isEmpty():
+        matched = matched.unionByName(_matched_by_count(_run_texts(texts, one_each.join(crowded, "gram", "left_semi")), width))
+    every_span = copied.select("k1", "k2", "start", (F.col("start") + F.col("size")).alias("end")).unionByName(matched)
+    spans = every_span.groupBy("k1", "k2").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def take_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

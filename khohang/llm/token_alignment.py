@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -35,6 +36,10 @@ BLOCK_PAIRS = 4_000_000
 FAN_IN = 64
 #: Texts handled at once.
 SLICE = 400
+#: A word with the spaces before it, which the second tokenizer never joins to the text before them.
+WORDS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+#: Letters of the words that a worker keeps encoded.
+KEPT_LETTERS = 3_000_000
 #: Distinct pairs that a worker counts before it sends them on.
 COUNTED = 2_000_000
 
@@ -51,6 +56,9 @@ class Vocabularies:
         self.second = sentencepiece.SentencePieceProcessor(model_file=pieces)
         names = [self.second.id_to_piece(i) for i in range(self.second.vocab_size())]
         self.second_bytes = pa.array([bytes([int(t[3:5], 16)]) if self.second.is_byte(i) else t.replace("▁", " ").encode() for i, t in enumerate(names)], pa.binary())
+        if any(re.search(rb"[^ \n][ \n]", t.as_py()) for t in self.second_bytes):
+            raise ValueError(f"{pieces} has tokens that go on after a space")
+        self.anchor, self.known = len(self.second.encode("x")), {}
         sizes = np.zeros(max(first.values()) + 1, np.int64)
         sizes[list(first.values())] = [len(t) for t in first]
         self.sizes = sizes, pc.binary_length(self.second_bytes).to_numpy()
@@ -59,15 +67,25 @@ class Vocabularies:
         #: Text of every id behind each separator that may stand before it.
         self.shown = pa.array([f"{mark}{i}" for mark, v in zip(";,|,", (self.sizes[0], self.sizes[0], *self.sizes[1:] * 2), strict=True) for i in range(len(v))])
 
-    def encode(self, texts: list[str | None]) -> list[tuple[bytes, bytes]]:
+    def encode(self, texts: list[str | None]) -> tuple[list[bytes], list[bytes]]:
         """Ids of both tokenizers as integers of ``kinds``; none for a text that is empty or whose bytes the second one changes."""
-        found = []
-        for text, second in zip(texts, self.second.encode([t or "" for t in texts], num_threads=1), strict=True):
-            content = b"".join(self.second_bytes.take(pa.array(second, pa.int32())).to_pylist())
-            same = text and content == b" " + text.encode()
-            both = (self.first.encode_ordinary(" " + text), second) if same else ([], [])
-            found.append(tuple(np.array(ids, kind).tobytes() for ids, kind in zip(both, self.kinds, strict=True)))
-        return found
+        chunks = [WORDS.findall(" " + t) if t else [] for t in texts]
+        self._learn({c for some in chunks for c in some} - self.known.keys())
+        second = [b"".join(map(self.known.__getitem__, some)) for some in chunks]
+        if sum(map(len, self.known)) > KEPT_LETTERS:
+            self.known.clear()
+        ids = np.frombuffer(b"".join(second), self.kinds[1])
+        ends = np.cumsum([0] + [len(v) for v in second]) // int(self.kinds[1][-1])
+        content = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), self.second_bytes.take(pa.array(ids))), b"").to_pylist()
+        same = [bool(t) and c == b" " + t.encode() for t, c in zip(texts, content, strict=True)]
+        first = [self.first.encode_to_numpy(" " + t).astype(self.kinds[0]).tobytes() if s else b"" for t, s in zip(texts, same, strict=True)]
+        return first, [v if s else b"" for v, s in zip(second, same, strict=True)]
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words with the second tokenizer, behind an anchor in place of the space that it puts before each text."""
+        new = list(words)
+        for word, ids in zip(new, self.second.encode(["x" + w for w in new], num_threads=1), strict=True):
+            self.known[word] = np.array(ids[self.anchor :], self.kinds[1]).tobytes()
 
 
 @functools.cache
@@ -85,8 +103,8 @@ class Alignment(NamedTuple):
     #: Linked ids as ``a << 32 | b`` in order, and where each text's links begin, with one entry more than there are texts.
     links: np.ndarray
     begin: np.ndarray
-    #: Which group each token of either tokenizer is in.
-    groups: tuple[np.ndarray, np.ndarray]
+    #: For each link, whether a token of A (1), of B (2) or of both (3) ends with it.
+    closed: np.ndarray
 
     @classmethod
     def of(cls, firsts: list[bytes], seconds: list[bytes], known: Vocabularies) -> Alignment:
@@ -99,21 +117,29 @@ class Alignment(NamedTuple):
         ids = tuple(np.frombuffer(b"".join(v), kind).astype(np.int64) for v, kind in both)
         n = tuple(np.array([len(t) // int(kind[-1]) for t in v], np.int64) for v, kind in both)
         ends = tuple(np.cumsum(s[i]) for s, i in zip(known.sizes, ids, strict=True))
-        at = np.union1d(*ends)
-        in_a, in_b = (np.searchsorted(e, at) for e in ends)
-        shared = np.intersect1d(*ends, assume_unique=True)
+        marks = np.zeros(int(ends[0][-1]) + 1 if len(ends[0]) else 1, np.uint8)
+        marks[ends[0]] = 1
+        marks[ends[1]] += 2
+        at = np.flatnonzero(marks)
+        closed = marks[at].astype(np.int64)
+        in_a, in_b = (np.cumsum(side) - side for side in (closed & 1, closed >> 1))
         text_ends = np.concatenate(([0], ends[0]))[np.concatenate(([0], np.cumsum(n[0])))]
-        links = (ids[0][in_a] << 32 | ids[1][in_b]).astype(np.uint64)
-        return cls(ids, n, links, np.searchsorted(at, text_ends, "right"), tuple(np.searchsorted(shared, e) for e in ends))
+        return cls(ids, n, ids[0][in_a] << 32 | ids[1][in_b], np.searchsorted(at, text_ends, "right"), closed)
 
-    def written_groups(self, shown: pa.Array, sizes: tuple[np.ndarray, np.ndarray]) -> pa.Array:
+    def written_groups(self, known: Vocabularies) -> pa.Array:
         """The groups of each text, as in ``a1,a2|b1;a3|b2``."""
-        n_a, n_b = map(len, sizes)
-        first = [np.concatenate(([True], g[1:] != g[:-1]))[: len(g)] for g in self.groups]
-        kinds = np.concatenate((self.ids[0] + np.where(first[0], 0, n_a), self.ids[1] + np.where(first[1], 2 * n_a, 2 * n_a + n_b)))
-        order = np.argsort(np.concatenate(self.groups), kind="stable")
+        last = np.flatnonzero(self.closed == 3)
+        #: Tokens of A and B before each group's end, with a zero in front.
+        upto = [np.concatenate(([0], np.cumsum(side)[last])) for side in (self.closed & 1, self.closed >> 1)]
+        n_a, n_b = map(len, known.sizes)
+        shown = np.empty(sum(map(len, self.ids)), np.int64)
+        group_a, group_b = (np.repeat(np.arange(len(last)), np.diff(u)) for u in upto)
+        at_a, at_b = np.arange(len(group_a)) + upto[1][group_a], np.arange(len(group_b)) + upto[0][group_b + 1]
+        shown[at_a], shown[at_b] = self.ids[0] + n_a, self.ids[1] + 2 * n_a + n_b
+        shown[at_a[upto[0][:-1]]] -= n_a
+        shown[at_b[upto[1][:-1]]] -= n_b
         ends = np.concatenate(([0], np.cumsum(self.n[0] + self.n[1])))
-        rows = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), shown.take(pa.array(kinds[order])))
+        rows = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), known.shown.take(pa.array(shown)))
         return pc.utf8_slice_codeunits(pc.binary_join(rows, ""), 1)
 
     def sums(self, values: np.ndarray) -> np.ndarray:
@@ -130,7 +156,7 @@ def encoded_texts(docs: DataFrame, paths: tuple[str, str], id_col: str, text_col
         for batch in batches:
             for k in range(0, batch.num_rows, SLICE):
                 part = batch.slice(k, SLICE)
-                found = zip(*known.encode(part.column(1).to_pylist()), strict=True)
+                found = known.encode(part.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(v, pa.binary()) for v in found)], ["id", "a", "b"])
 
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
@@ -219,10 +245,12 @@ def counted_pairs(encoded: DataFrame, paths: tuple[str, str]) -> DataFrame:
 
         for batch in batches:
             for _, aligned in _aligned(batch, known):
-                some, which = np.unique(aligned.links, return_inverse=True)
+                # Ids and the number of a text fit one integer, so plain sorts find what is distinct.
+                n_a, n_b = map(len, known.sizes)
                 text = np.repeat(np.arange(len(aligned.begin) - 1), np.diff(aligned.begin))
-                once = np.unique(text * len(some) + which)
-                more = np.bincount(once % max(len(some), 1), minlength=len(some))
+                once = np.unique((text * n_a + (aligned.links >> 32)) * n_b + (aligned.links & 0xFFFFFFFF)) % (n_a * n_b)
+                some, more = np.unique(once, return_counts=True)
+                some = (some // n_b << 32 | some % n_b).astype(np.uint64)
                 pairs, home = np.unique(np.concatenate((pairs, some)), return_inverse=True)
                 counts = np.bincount(home, np.concatenate((counts, more)), len(pairs)).astype(np.int64)
                 if len(pairs) >= COUNTED:
@@ -308,7 +336,8 @@ class Counts:
 
     def __call__(self, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each linked pair whether it is the best of its first id, and its count; zeros for pairs of other segments."""
-        pairs, which = np.unique(links, return_inverse=True)
+        pairs = np.unique(links).astype(np.uint64)
+        which = np.searchsorted(pairs.astype(np.int64), links)
         home, is_best, total = _segment(pairs), np.zeros(len(pairs), np.int64), np.zeros(len(pairs), np.int64)
         order = np.argsort(home, kind="stable")
         used, begin = np.unique(home[order], return_index=True)
@@ -333,33 +362,27 @@ def _blocks(table: DataFrame) -> list[list[int]]:
     return blocks
 
 
-def _with_counts(rows: DataFrame, shared: Broadcast, paths: tuple[str, str]) -> DataFrame:
-    """Add what one block of the table says to ``n_best`` and ``count_sum``."""
+_NUMBERS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+
+
+def _looked_up(rows: DataFrame, shared: Broadcast, paths: tuple[str, str], last: bool) -> DataFrame:
+    """Add what one block of the table says to ``n_best`` and ``count_sum``; the last step replaces the ids by numbers and groups."""
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = vocabularies(*paths), Counts(shared.value)
         for batch in batches:
             for part, aligned in _aligned(batch, known):
                 more = [pc.add(part.column(k), pa.array(aligned.sums(v))) for k, v in zip((3, 4), counts(aligned.links), strict=True)]
-                yield pa.RecordBatch.from_arrays([*part.columns[:3], *more], batch.schema.names)
-
-    return rows.mapInArrow(look_up, rows.schema)
-
-
-def _described(rows: DataFrame, paths: tuple[str, str]) -> DataFrame:
-    """Replace the ids of every text by their numbers and groups."""
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = vocabularies(*paths)
-        for batch in batches:
-            for part, aligned in _aligned(batch, known):
+                if not last:
+                    yield pa.RecordBatch.from_arrays([*part.columns[:3], *more], batch.schema.names)
+                    continue
                 n_links = np.diff(aligned.begin)
                 # Every token end closes one link; a group's end closes a token on both sides.
                 numbers = [*aligned.n, aligned.n[0] + aligned.n[1] - n_links, n_links]
-                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, numbers), *part.columns[3:], aligned.written_groups(known.shown, known.sizes)], names)
+                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, numbers), *more, aligned.written_groups(known)], ["id", *_NUMBERS, "groups"])
 
-    names = ["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
-    return rows.mapInArrow(describe, f"id {rows.schema['id'].dataType.simpleString()}, {', '.join(f'{n} long' for n in names[1:7])}, `groups` string")
+    described = f"id {rows.schema['id'].dataType.simpleString()}, {', '.join(f'{n} long' for n in _NUMBERS)}, `groups` string"
+    return rows.mapInArrow(look_up, described if last else rows.schema)
 
 
 def aligned_texts(docs: DataFrame, ranks: str, pieces: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -378,9 +401,10 @@ def aligned_texts(docs: DataFrame, ranks: str, pieces: str, id_col: str = "doc_i
     encoded = encoded_texts(docs, paths, id_col, text_col).checkpoint()
     table = pair_table(counted_pairs(encoded, paths).checkpoint()).checkpoint()
     rows = encoded.select("id", "a", "b", F.lit(0).cast("long").alias("n_best"), F.lit(0).cast("long").alias("count_sum"))
-    for k, block in enumerate(_blocks(table)):
+    blocks = _blocks(table)
+    for k, block in enumerate(blocks):
         part = table.where(F.col("segment").isin(block)).select("segment", "sizes", "bits", "keys", "counts", "best")
         shared = docs.sparkSession.sparkContext.broadcast(list(map(tuple, part.collect())))
         # Steps end in a table, so that no worker holds two blocks at once.
-        rows = _with_counts(rows.checkpoint() if k else rows, shared, paths)
-    return _described(rows, paths).withColumnRenamed("id", id_col)
+        rows = _looked_up(rows.checkpoint() if k else rows, shared, paths, last=k + 1 == len(blocks))
+    return rows.withColumnRenamed("id", id_col)

@@ -22,15 +22,19 @@ from khohang.plans import daily as DL
 from khohang.plans import dashboards as B
 from khohang.plans import dimensions as D
 from khohang.plans import facts as FX
+from khohang.plans import retry as RT
 from khohang.plans import marts as M
 from khohang.plans import prepare as P
 from khohang.plans import quality as Q
 from khohang.plans import refresh as R
 from khohang.plans import views as VW
+from khohang.plans.dropped import dropped_row_report
+from khohang.plans.incremental import IncrementalLoad
 from khohang.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from khohang.session import ensure_checkpoint_dir
 from khohang.sources import staging as S
 from khohang.sources.delimited import read_delimited
+from khohang.sources.published import PublishedTables
 from khohang.sources.workbooks import read_workbooks
 from khohang.sources.feeds import Feeds
 
@@ -63,11 +67,6 @@ def prepared_sales(spark, root):
     return P.prepare_sales(f.sales_feed, f.tenants).select(P.SALES_COLUMNS)
 
 
-def sales_rule_failures(spark, root):
-    f = Feeds(spark, root)
-    return P.rule_failure_counts(P.conform_sales(f.sales_feed, f.tenants), "sales")
-
-
 def prepared_stock(spark, root):
     f = Feeds(spark, root)
     return P.prepare_stock(f.stock_feed, f.tenants).select(P.STOCK_COLUMNS)
@@ -569,6 +568,48 @@ def daily_load(spark, root):
     return DL.written_rows(spark, out, DL.run_daily_load(w, out))
 
 
+def last_landing(feeds: Feeds) -> _dt.datetime:
+    """When the last file of any feed landed."""
+    names = ["product_feed", "supplier_feed", "store_feed", "customer_feed", "employee_feed", "sales_feed", "stock_feed", "purchase_feed"]
+    landed = reduce(DataFrame.unionByName, (feeds.table(n).agg(F.max("loaded_at").alias("at")) for n in names))
+    return landed.agg(F.max("at")).first()[0]
+
+
+def resumed_load(spark, root):
+    """Load all files into new tables, stopping half-way through the sales and going on from there.
+
+    Returns, in order, each step, the attempt that did it, and the rows of its table.
+    """
+    feeds = Feeds(spark, root)
+    store = PublishedTables(spark, os.path.join(ensure_checkpoint_dir(spark), f"warehouse-{uuid.uuid4().hex}"))
+    until, report = last_landing(feeds), []
+    for attempt, stop in ((1, "sales_lines"), (2, None)):
+        steps = IncrementalLoad(feeds, store, "first", until, AS_OF).run(stop)
+        report += [(len(report) + k, step, attempt, store.table(step).count()) for k, step in enumerate(steps, 1)]
+    return spark.createDataFrame(report, "step_number int, table_name string, attempt int, rows bigint")
+
+
+def retried_lines(spark, root):
+    """Publish the loaded facts, then look all rejected sales and purchase lines up again."""
+    w = warehouse(spark, root)
+    store = PublishedTables(spark, os.path.join(ensure_checkpoint_dir(spark), f"warehouse-{uuid.uuid4().hex}"))
+    tables = {
+        "products": w.products, "suppliers": w.suppliers, "stores": w.stores, "customers": w.customers, "employee_states": w.employee_states,
+        "sales_lines": w.sales_outcomes, "purchase_lines": w.purchase_outcomes, "sales_rejects": w.sales_rejects, "purchase_rejects": w.purchase_rejects,
+    }
+    for name, rows in tables.items():
+        store.write("load", name, rows)
+    month = F.floor(F.col("date_key") / 100).cast("int")
+    for name, rows in {"sales_fact": w.sales_fact, "purchase_fact": w.purchase_fact}.items():
+        store.write("load", name, rows.withColumn("month", month), partition_by=("tenant_id", "month"))
+    return RT.retry_published(store, "retry", F.lit(last_landing(w.feeds)))
+
+
+def dropped_rows(spark, root):
+    """Rows that cleansing drops, per feed, tenant and column at fault."""
+    return dropped_row_report(Feeds(spark, root), AS_OF)
+
+
 # ---------------------------------------------------------------- landed files
 
 def delimited_rows(spark, root):

@@ -44,7 +44,7 @@ def _cleaned(df: DataFrame, upper: list[str], plain: list[str], keep: list[str])
     )
 
 
-def _lit_date(d) -> Column:
+def lit_date(d) -> Column:
     if isinstance(d, Column):
         return d
     if isinstance(d, str):
@@ -58,16 +58,6 @@ def with_rules(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
     return df.withColumn("failed_rules", F.filter(F.array(*flags), lambda x: x.isNotNull()))
 
 
-def rule_failure_counts(conformed: DataFrame, entity: str) -> DataFrame:
-    """Rows dropped per failed rule and tenant (a row failing two rules counts for both)."""
-    tenant = F.col("tenant_id") if "tenant_id" in conformed.columns else F.lit("SHARED")
-    return (
-        conformed.select(tenant.alias("tenant_id"), F.explode("failed_rules").alias("rule"))
-        .groupBy("tenant_id", "rule").count()
-        .select(F.lit(entity).alias("entity"), "tenant_id", "rule", F.col("count").alias("dropped_rows"))
-    )
-
-
 def _dedup_keys(keys, per_batch):
     return list(keys) + (["batch_date"] if per_batch else [])
 
@@ -314,7 +304,7 @@ def loyalty_tier(points: Column) -> Column:
 
 
 def conform_customers(customer_feed: DataFrame, tenants: DataFrame, as_of) -> DataFrame:
-    as_of = _lit_date(as_of)
+    as_of = lit_date(as_of)
     base = _cleaned(
         of_active_tenants(customer_feed, tenants),
         upper=["customer_code", "gender", "city", "customer_type"],
@@ -344,7 +334,7 @@ def conform_customers(customer_feed: DataFrame, tenants: DataFrame, as_of) -> Da
 def prepare_customers(customer_feed: DataFrame, tenants: DataFrame, as_of, per_batch: bool = False) -> DataFrame:
     """One row per (tenant, customer code), last in file order, with age,
     membership years and the loyalty tier derived from points."""
-    as_of = _lit_date(as_of)
+    as_of = lit_date(as_of)
     df = keep_valid(conform_customers(customer_feed, tenants, as_of),
                    _dedup_keys(["tenant_id", "customer_code"], per_batch), last=True)
     years = F.floor(F.datediff(as_of, F.col("member_since")) / F.lit(365.25))
@@ -365,7 +355,7 @@ EMPLOYEE_COLUMNS = [
 
 
 def conform_employees(employee_feed: DataFrame, tenants: DataFrame, as_of) -> DataFrame:
-    as_of = _lit_date(as_of)
+    as_of = lit_date(as_of)
 
     def not_future(c: Column) -> Column:
         return F.when(c > as_of, F.lit(None).cast("date")).otherwise(c)
@@ -398,7 +388,7 @@ def conform_employees(employee_feed: DataFrame, tenants: DataFrame, as_of) -> Da
 def prepare_employees(employee_feed: DataFrame, tenants: DataFrame, as_of, per_batch: bool = False) -> DataFrame:
     """One row per (tenant, employee code), last in file order, with age,
     tenure and the active flag."""
-    as_of = _lit_date(as_of)
+    as_of = lit_date(as_of)
     df = keep_valid(conform_employees(employee_feed, tenants, as_of),
                    _dedup_keys(["tenant_id", "employee_code"], per_batch), last=True)
     hire, term = F.col("hire_date"), F.col("termination_date")
@@ -453,7 +443,7 @@ def conform_stores(store_feed: DataFrame, tenants: DataFrame) -> DataFrame:
 
 def prepare_stores(store_feed: DataFrame, tenants: DataFrame, as_of, per_batch: bool = False) -> DataFrame:
     """One row per (tenant, store code), last in file order, with store age and active flag."""
-    as_of = _lit_date(as_of)
+    as_of = lit_date(as_of)
     df = keep_valid(conform_stores(store_feed, tenants),
                    _dedup_keys(["tenant_id", "store_code"], per_batch), last=True)
     return df.withColumns({

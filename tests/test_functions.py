@@ -33,3 +33,10 @@ def test_phone_and_email(spark):
     assert _one(spark, ["84 912 345 678", "0912-345-678", "123", None], normalize_phone) == [
         "0912345678", "0912345678", None, None]
     assert _one(spark, [" A.B@Example.COM ", "bad@", None], normalize_email) == ["a.b@example.com", None, None]
+
+
+def test_mail_addresses(spark):
+    good = ["a@b.vn", "lan.nguyen+shop@mail.example.com", "o'neill@my-shop.example", "x_1@1a.example", "lan@cửahàng.vn"]
+    bad = ["", "plain", "@b.vn", "a@", "a@b", "a@b.c", "a@b.c1", "a@@b.vn", "a@b@c.vn", "a b@c.vn", "a@b..vn", "a@.vn", "a@-b.vn", "a@b-.vn", "<a@b.vn", "a,b@c.vn", "a@b_c.vn"]
+    assert _one(spark, good, normalize_email) == good
+    assert _one(spark, bad, normalize_email) == [None] * len(bad)

@@ -10,13 +10,14 @@
    is lost, and pairs exist only inside a task.
 4. Confirmed links form connected components; the smallest id stays.
 
-A pair at the threshold of 0.85 shares no bucket with a probability below one
-in a million for the default bands.
+The number and length of the bands follow from the threshold, so that a pair just
+at it shares no bucket with a probability below one in a million.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,11 +28,25 @@ from pyspark.sql import functions as F
 from khohang.llm.components import connected_components
 from khohang.llm.words import mix, shingle_set, words_of
 
-BANDS, ROWS = 32, 6
+#: Chance that a pair just at the threshold shares no bucket.
+MISSED = 3e-7
+#: Minima of a text at most.
+MINIMA = 200
 #: Shingle sets compared at once in a task.
 BLOCK = 256
 
 
+def band_shape(percent: int) -> tuple[int, int]:
+    """Bands and rows for a threshold: the longest bands that miss no more than ``MISSED`` within ``MINIMA`` minima."""
+    alike, found = min(percent, 99) / 100, None
+    for rows in range(1, MINIMA + 1):
+        bands = math.ceil(math.log(MISSED) / math.log1p(-(alike**rows)))
+        if found and bands * rows > MINIMA:
+            break
+        found = bands, rows
+    return found
+
+
 def _minima(shingles: np.ndarray, factors: np.ndarray, terms: np.ndarray) -> np.ndarray:
     """The least value of each hash function a * x + b (mod 2**32) over a set."""
     keys = (shingles >> np.uint64(32)).astype(np.uint32)
@@ -169,7 +184,7 @@ def _rest_requests(parts: DataFrame) -> DataFrame:
 
 
 def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
     """Group documents whose shingle sets overlap by at least ``percent`` hundredths.
 
@@ -180,7 +195,7 @@ def near_duplicates(
     Repeated rows of one id share its component. Rows without an id keep a null
     component and are kept. Other columns are ignored.
     """
-    signed = signatures(docs, id_col, text_col, words, bands, rows).checkpoint()
+    signed = signatures(docs, id_col, text_col, words, *band_shape(percent)).checkpoint()
     full = signed.where("n_shingles > 0 AND id IS NOT NULL")
     firsts = full.groupBy("digest").agg(F.min("id").alias("first"))
     members = full.join(firsts, "digest")

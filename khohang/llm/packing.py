@@ -39,6 +39,7 @@ def token_pieces(docs: DataFrame, path: str, end_id: int, capacity: int, id_col:
             columns = list(zip(*rows, strict=True)) or [[]] * 5
             kinds = [batch.schema.field(0).type, pa.int32(), pa.int64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["id", "piece", "start", "length", "ids_crc32"])
+        known.forget()
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").cast("binary").alias("text"))
     return texts.mapInArrow(cut, f"id {docs.schema[id_col].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long")

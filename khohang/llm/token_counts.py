@@ -41,6 +41,7 @@ def _encode(texts: DataFrame, path: str) -> DataFrame:
         for batch in batches:
             counts = [len(known.text(t)) // 4 for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], ["digest", "n_tokens"])
+        known.forget()
 
     return texts.mapInArrow(count, "digest binary, n_tokens long")
 

@@ -1,20 +1,25 @@
 """Token ids of whole texts by a tokenizer file that splits at white space.
 
 The tokenizer drops white space and never merges across it, so a text's ids are
-those of its words in a row. Each distinct word is encoded once by the
-tokenizers library and kept for later texts of the same worker.
+those of its words in a row. Most words of Latin script are split here by the
+tokenizer's own pattern, so that each distinct part is encoded only once. All
+others, and words with a special token in them, go to the library as they are.
 """
 
 from __future__ import annotations
 
 import functools
+import json
 import os
-from collections.abc import Callable
+import struct
 
-import numpy as np
+import regex
+from tokenizers import Tokenizer
 
-#: Words kept per worker; beyond that the memory starts anew, so its size has a bound.
-KEPT_WORDS = 400_000
+#: Bytes of words and ids that a worker keeps; beyond that its memory starts anew.
+KEPT_BYTES = 160_000_000
+#: What a kept entry takes besides its bytes.
+_ENTRY = 150
 
 
 def tokenizer_path(folder: str | None, name: str) -> str:
@@ -22,19 +27,59 @@ def tokenizer_path(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def byte_letters() -> list[str]:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Printable characters of Latin-1 stand for themselves, all other bytes for the
+    characters from U+0100 on.
+    """
+    shown = {b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b}
+    hidden = iter(range(256, 512))
+    return [chr(b if b in shown else next(hidden)) for b in range(256)]
+
+
 class WordIds(dict):
     """Maps a word (UTF-8 bytes) to its ids as little-endian 32-bit integers."""
 
-    def __init__(self, encode: Callable[[str], list[int]]):
-        self.encode = encode
+    def __init__(self, library: Tokenizer):
+        self.library = library
+        rules = json.loads(library.to_str())
+        pattern = rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.parts_of = regex.compile(pattern).findall
+        special = [regex.escape(t.content) for t in library.get_added_tokens_decoder().values()]
+        #: Outside this range, and for U+0130, lower case and composed characters need the library's own rules.
+        self.is_odd = regex.compile(f"[^\\x00-\u012f\u0131-\u024f]|(?i:{'|'.join(special) or '(?!)'})").search
+        self.letters = byte_letters()
+        self.parts: dict[str, bytes] = {}
+        self.held = 0
+
+    def _part(self, part: str) -> bytes:
+        ids = self.parts.get(part)
+        if ids is None:
+            tokens = self.library.model.tokenize("".join([self.letters[b] for b in part.encode()]))
+            ids = self.parts[part] = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+            self.held += len(part) + len(ids) + _ENTRY
+        return ids
+
+    def whole(self, text: str) -> bytes:
+        """Ids by the library alone."""
+        ids = self.library.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.encode(word.decode()), dtype="<u4").tobytes()
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        self[word] = ids
+        if self.held > KEPT_BYTES:
+            self.forget()
+        text = word.decode()
+        ids = self[word] = self.whole(text) if self.is_odd(text) else b"".join(map(self._part, self.parts_of(text.lower())))
+        self.held += len(word) + len(ids) + _ENTRY
         return ids
 
+    def forget(self) -> None:
+        """Free the kept words, as at the end of a task."""
+        self.clear()
+        self.parts.clear()
+        self.held = 0
+
     def text(self, text: bytes | None) -> bytes:
         """Ids of a whole text; null counts as empty."""
         return b"".join(map(self.__getitem__, (text or b"").split()))
@@ -47,15 +92,12 @@ def word_ids(path: str) -> WordIds:
     Raises an error for a tokenizer that keeps white space or joins words.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
     library = Tokenizer.from_file(path)
     library.no_truncation()
     library.no_padding()
 
-    def encode(text: str) -> list[int]:
-        return library.encode(text, add_special_tokens=False).ids
-
-    if encode("one two\n\tthree ") != encode("one") + encode("two") + encode("three"):
-        raise ValueError(f"{path} does not split texts at white space")
-    return WordIds(encode)
+    known = WordIds(library)
+    for sample in ("one two\n\tthree ", "It's 12 o'clock, d'accord? \u00c9T\u00c9 (2x)."):
+        if known.whole(sample) != known.text(sample.encode()):
+            raise ValueError(f"{path} does not split texts at white space and by one pattern")
+    return known

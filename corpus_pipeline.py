@@ -2,8 +2,8 @@
 
 Every stage takes (spark, docs, folder of tables) and works on all that its
 predecessor kept. ``run`` writes each result as Parquet in the shared folder and
-reads it back, so a lost executor never repeats earlier stages. Rows without a
-doc_id cannot be named by a stage that drops duplicates, and stay.
+reads it back, so a lost executor never repeats earlier stages. Documents are
+told apart by id and text, so ids may repeat or be missing.
 """
 
 from __future__ import annotations
@@ -21,8 +21,14 @@ from khohang.llm.word_tokens import tokenizer_path
 from khohang.session import ensure_checkpoint_dir
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Every document whole in ``doc``, with its text and a key of id and text, which only repeated rows share."""
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    return docs.select(F.struct(*columns).alias("doc"), F.xxhash64("doc_id", "text").alias("key"), "text")
+
+
+def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    return keyed.join(dropped.select("key").distinct().hint("shuffle_hash"), "key", "left_anti")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,20 +37,22 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop all but one of equal texts; a row repeated under one doc_id stays once."""
+    """Drop all but one of equal texts, repeated rows included."""
     ensure_checkpoint_dir(spark)
-    groups = exact_duplicates(docs).checkpoint()
-    rest = _without(docs, groups.where("NOT kept AND doc_id IS NOT NULL"))
-    again = groups.where("kept AND group_size > 1").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
-    if again.isEmpty():
-        return rest
-    return _without(rest, again).unionByName(rest.join(again.select("doc_id"), "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
+    keyed = _keyed(docs)
+    groups = exact_duplicates(keyed, id_col="key").checkpoint()
+    rest = _without(keyed, groups.where("NOT kept"))
+    again = groups.where("kept AND group_size > 1").groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    if not again.isEmpty():
+        rest = _without(rest, again).unionByName(rest.join(again.select("key"), "key", "left_semi").dropDuplicates(["key"]).select(rest.columns))
+    return rest.select("doc.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop all but one document of each group of near duplicates."""
     ensure_checkpoint_dir(spark)
-    return _without(docs, near_duplicates(docs).where("NOT kept"))
+    keyed = _keyed(docs)
+    return _without(keyed, near_duplicates(keyed, id_col="key").where("NOT kept")).select("doc.*")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

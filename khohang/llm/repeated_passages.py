@@ -26,6 +26,8 @@ from khohang.llm.words import mix
 GRAM = 48
 #: Bytes whose windows are looked at together.
 BLOCK = 1 << 19
+#: Rows of a batch that are handled together.
+ROWS = 1000
 #: Bytes of text put into suffix order at once.
 SORTED = 1_000_000
 #: With more different runs than this around one anchor, their windows are counted one by one instead.
@@ -88,7 +90,7 @@ def suffix_order(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Order of all positions by the ``width`` bytes (8 at least) that follow them, then by position.
 
     Also returns each position's rank, which is equal where these bytes are. The
-    ranks of short stretches are joined in pairs to those of longer ones. Behind
+    ranks of short stretches are joined to those of longer ones. Behind
     the end, zeros follow.
     """
     n, size = len(data), 8
@@ -98,9 +100,14 @@ def suffix_order(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         keys = keys << np.uint64(8) | padded[k : len(padded) - 7 + k]
     rank = np.unique(keys, return_inverse=True)[1]
     while size < width:
-        step = min(size, width - size)
-        keys = rank[:-step] * len(padded) + rank[step:]
-        rank, size = np.unique(keys, return_inverse=True)[1], size + step
+        # Three ranks fit one integer unless there are very many.
+        base = int(rank.max()) + 1
+        longer = min(width, size * (3 if base < 1 << 21 else 2))
+        middle, last = min(size, longer - size), longer - size
+        keys = rank[: len(rank) - last] * base + rank[middle : len(rank) - last + middle]
+        if last > middle:
+            keys = keys * base + rank[last:]
+        rank, size = np.unique(keys, return_inverse=True)[1], longer
     return np.argsort(rank[:n], kind="stable"), rank[:n]
 
 
@@ -147,11 +154,16 @@ def _stretches(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[0::2], edges[1::2]
 
 
+def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, fewer at a time."""
+    return (batch.slice(k, ROWS) for batch in batches for k in range(0, batch.num_rows, ROWS))
+
+
 def _anchors(texts: DataFrame, width: int) -> DataFrame:
     """Runs of all texts: key of the text, start, length and both hashes."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _sliced(batches):
             text, *rest = anchored_runs(batch.column(2).to_pylist(), width)
             keys = [batch.column(k).take(pa.array(text)) for k in (0, 1)]
             yield pa.RecordBatch.from_arrays([*keys, *(pa.array(v.astype(np.int64)) for v in rest)], ["k1", "k2", "start", "size", "gram", "run"])
@@ -170,7 +182,7 @@ def _run_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Join batches sorted by anchor into tables of bounded size that split no anchor."""
     held: list[pa.RecordBatch] = []
-    for batch in batches:
+    for batch in _sliced(batches):
         grams = batch.column("gram").to_numpy()
         last = int(np.searchsorted(grams, grams[-1])) if len(grams) else 0
         if sum(b.nbytes for b in held) >= SORTED and (last or held[-1].column("gram")[-1].as_py() != grams[0]):
@@ -241,7 +253,7 @@ def repeated_passages(docs: DataFrame, width: int = 200, id_col: str = "doc_id",
     spans = every_span.groupBy("k1", "k2").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def take_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _sliced(batches):
             rows = []
             for text, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 joined: list[list[int]] = []

@@ -250,7 +250,8 @@ def repeated_passages(docs: DataFrame, width: int = 200, id_col: str = "doc_id",
     if not crowded.isEmpty():
         matched = matched.unionByName(_matched_by_count(_run_texts(texts, one_each.join(crowded, "gram", "left_semi")), width))
     every_span = copied.select("k1", "k2", "start", (F.col("start") + F.col("size")).alias("end")).unionByName(matched)
-    spans = every_span.groupBy("k1", "k2").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    # Copies of a text share its key and name the same stretches.
+    spans = every_span.distinct().groupBy("k1", "k2").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def take_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _sliced(batches):

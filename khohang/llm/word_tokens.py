@@ -17,7 +17,7 @@ import regex
 from tokenizers import Tokenizer
 
 #: Bytes of words and ids that a worker keeps; beyond that its memory starts anew.
-KEPT_BYTES = 160_000_000
+KEPT_BYTES = 240_000_000
 #: What a kept entry takes besides its bytes.
 _ENTRY = 150
 
@@ -42,7 +42,7 @@ class WordIds(dict):
     """Maps a word (UTF-8 bytes) to its ids as little-endian 32-bit integers."""
 
     def __init__(self, library: Tokenizer):
-        self.library = library
+        self.library, self.tokenize = library, library.model.tokenize
         rules = json.loads(library.to_str())
         pattern = rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.parts_of = regex.compile(pattern).findall
@@ -56,7 +56,9 @@ class WordIds(dict):
     def _part(self, part: str) -> bytes:
         ids = self.parts.get(part)
         if ids is None:
-            tokens = self.library.model.tokenize("".join([self.letters[b] for b in part.encode()]))
+            # Printable ASCII stands for itself.
+            letters = part if part.isascii() and part.isprintable() else "".join([self.letters[b] for b in part.encode()])
+            tokens = self.tokenize(letters)
             ids = self.parts[part] = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
             self.held += len(part) + len(ids) + _ENTRY
         return ids

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from khohang.functions import vocab as V
 from khohang.functions.dates import COLUMN_FORMATS, parse_date, parse_with_format
+from khohang.plans import analysis as AN
 from khohang.plans import control as C
 from khohang.plans import daily as DL
 from khohang.plans import dashboards as B
@@ -34,6 +35,7 @@ from khohang.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from khohang.session import ensure_checkpoint_dir
 from khohang.sources import staging as S
 from khohang.sources.delimited import read_delimited
+from khohang.sources.intake import landed_files, take_in
 from khohang.sources.published import PublishedTables
 from khohang.sources.workbooks import read_workbooks
 from khohang.sources.feeds import Feeds
@@ -613,10 +615,33 @@ def dropped_rows(spark, root):
 # ---------------------------------------------------------------- landed files
 
 def delimited_rows(spark, root):
-    """Rows of all product and supplier files, with those that cannot be used kept aside."""
-    return read_delimited(Feeds(spark, root).table("delimited_files"))
+    """Rows of all product and supplier files, without those that are kept aside."""
+    rows = read_delimited(Feeds(spark, root).table("delimited_files"))
+    return rows.where("problem IS NULL").drop("problem", "raw")
 
 
 def workbook_rows(spark, root):
-    """Rows of all tenants' workbooks, as values by header."""
-    return read_workbooks(Feeds(spark, root).table("workbook_files"))
+    """Rows of all tenants' workbooks, as values by header; damaged workbooks have none."""
+    return read_workbooks(Feeds(spark, root).table("workbook_files")).where("problem IS NULL").drop("problem")
+
+
+def file_intake(spark, root):
+    """Take in all landed files as rows of the feeds; one report row per file."""
+    f = Feeds(spark, root)
+    store = PublishedTables(spark, os.path.join(ensure_checkpoint_dir(spark), f"intake-{uuid.uuid4().hex}"))
+    return take_in(store, "first", landed_files(f.table("delimited_files"), f.table("workbook_files"), f.tenants))
+
+
+# ---------------------------------------------------------------- analysis
+
+def payables_by_age(spark, root):
+    f = Feeds(spark, root)
+    return AN.open_payables(P.prepare_purchases(f.purchase_feed, f.tenants), AS_OF)
+
+
+def stock_breaks(spark, root):
+    return AN.stock_count_breaks(warehouse(spark, root).stock_fact)
+
+
+def product_pairs(spark, root):
+    return AN.bought_together(warehouse(spark, root).sales_fact)

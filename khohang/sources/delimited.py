@@ -9,72 +9,30 @@ from __future__ import annotations
 
 import csv
 import io
-import unicodedata
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Tried in this order. Any bytes are valid Latin-1, so it comes last.
-ENCODINGS = ["utf-8-sig", "utf-8", "cp1252", "iso-8859-1"]
+from khohang.sources.arrow import in_batches, single_rows
+from khohang.sources.headers import DEFAULTS, FEED_OF_FOLDER, HEADERS, missing_columns, named_columns
+
+#: Tried in this order; the first that splits the header is taken.
 DELIMITERS = [",", ";", "\t", "|"]
 LONGEST_VALUE = 2**31 - 1
 
-#: Per kind of file: our column, and the headers it goes by, without accents, case, spaces or signs.
-HEADERS = {
-    "products": {
-        "product_code": ["masp", "productcode", "product", "masanpham"],
-        "product_name": ["tensp", "productname", "sanpham", "tensanpham", "name", "namevi"],
-        "category": ["danhmuc", "category", "categoryname", "nhomsanpham", "loaisanpham"],
-        "brand": ["thuonghieu", "brand", "brandname", "hangsx", "nhasanxuat"],
-        "subcategory": ["phanloai", "subcategory", "phanloaisanpham"],
-        "unit_cost": ["giavon", "costprice", "unitcost", "giacost", "dongiavon"],
-        "list_price": ["gianiemyet", "listprice", "unitprice", "giaban", "dongiaban"],
-        "sku": ["sku", "productsku", "skucode"],
-        "barcode": ["barcode", "ean", "ean13"],
-    },
-    "suppliers": {
-        "supplier_code": ["mancc", "suppliercode", "ncc", "code"],
-        "supplier_name": ["tenncc", "suppliername", "nhacungcap", "name"],
-        "contact_name": ["nguoilienhe", "contactperson", "contact", "lienhe"],
-        "contact_title": ["chucvu", "contacttitle", "title"],
-        "phone": ["dienthoai", "phone", "phonenumber", "mobile", "sdt"],
-        "email": ["email", "emailaddress"],
-        "address": ["diachi", "address"],
-        "city": ["thanhpho", "city", "province"],
-        "country": ["quocgia", "country"],
-        "tax_code": ["masothue", "taxid", "taxcode", "mst"],
-        "payment_terms": ["dieukhoantt", "paymentterms", "dieukhoan", "terms"],
-    },
-}
-REQUIRED = {"products": ["product_code", "product_name", "category"], "suppliers": ["supplier_code", "supplier_name"]}
-#: Values of columns that a file does not have.
-DEFAULTS = {"products": {"unit_cost": "0", "list_price": "0"}, "suppliers": {"country": "Việt Nam"}}
-
-LINEAGE_SCHEMA = "kind string, source_file string, source_row long, loaded_at timestamp, encoding string, delimiter string, problem string, raw string"
-
-
-def plain_header(header: str) -> str:
-    """A header without accents, case, spaces and signs."""
-    letters = unicodedata.normalize("NFD", header.lower().replace("đ", "d"))
-    return "".join(c for c in letters if c.isalnum())
-
-
-def decoded(content: bytes) -> tuple[str, str]:
-    """The text of a file and the first encoding that fits all of it."""
-    for encoding in ENCODINGS:
-        if encoding == "utf-8-sig" and not content.startswith(b"\xef\xbb\xbf"):
-            continue
-        try:
-            return content.decode(encoding), encoding
-        except UnicodeDecodeError:
-            continue
-    raise AssertionError("Latin-1 fits any bytes")
+
+def decoded(content: bytes) -> str:
+    """The text of a file: UTF-8 with or without a mark, else Latin-1, which fits any bytes."""
+    try:
+        return content.decode("utf-8-sig")
+    except UnicodeDecodeError:
+        return content.decode("iso-8859-1")
 
 
 def records(text: str, delimiter: str) -> Iterator[tuple[list[str], str]]:
-    """Every record of a text as its values and its raw lines; blank lines have no values."""
+    """Every record of a text as its values and its raw lines, without blank lines."""
     held: list[str] = []
 
     def lines() -> Iterator[str]:
@@ -84,72 +42,65 @@ def records(text: str, delimiter: str) -> Iterator[tuple[list[str], str]]:
 
     csv.field_size_limit(LONGEST_VALUE)
     for values in csv.reader(lines(), delimiter=delimiter):
-        yield values, "".join(held).rstrip("\r\n")
+        if len(values) > 1 or "".join(values).strip():
+            yield values, "".join(held).rstrip("\r\n")
         held.clear()
 
 
-def named_columns(kind: str, header: list[str]) -> dict[str, int]:
-    """Our column names and their places in a header; the first of two equal names counts."""
-    names = {alias: column for column, aliases in HEADERS.get(kind, {}).items() for alias in aliases}
-    places: dict[str, int] = {}
-    for place, title in enumerate(header):
-        column = names.get(plain_header(title))
-        if column:
-            places.setdefault(column, place)
-    return places
+def opened(content: bytes) -> tuple[list[str], Iterator[tuple[list[str], str]]]:
+    """The header of a file and its data records; a file without any text has no header."""
+    text = decoded(content)
+    heads = {d: next(records(text, d), ([], ""))[0] for d in DELIMITERS}
+    delimiter = next((d for d in DELIMITERS if len(heads[d]) > 1), DELIMITERS[0])
+    rows = records(text, delimiter)
+    next(rows, None)
+    return heads[delimiter], rows
 
 
-def file_rows(kind: str, content: bytes) -> Iterator[dict]:
-    """All data rows of one file, good and bad."""
-    text, encoding = decoded(content)
-    heads = {d: next(records(text, d), ([], ""))[0] for d in DELIMITERS}
-    delimiter = max(DELIMITERS, key=lambda d: (len(named_columns(kind, heads[d])), len(heads[d])))
-    header = heads[delimiter]
-    places = named_columns(kind, header)
-    missing = [c for c in REQUIRED.get(kind, []) if c not in places]
-    about = {"encoding": encoding, "delimiter": delimiter}
-    if not header or kind not in HEADERS:
-        yield about | {"source_row": 0, "problem": "no header" if not header else "unknown kind of file", "raw": text}
+def conformed(feed: str, places: dict[str, int], values: list[str]) -> dict[str, str | None]:
+    """The feed's columns of one record: trimmed text, null where empty or cut off, defaults for absent columns."""
+    return DEFAULTS[feed] | {c: (values[p].strip() or None) if p < len(values) else None for c, p in places.items()}
+
+
+def file_rows(feed: str | None, content: bytes) -> Iterator[dict]:
+    """All data rows of one file, good and bad; a row 0 stands for a file that has none to give."""
+    header, rows = opened(content)
+    if not header or feed is None:
+        yield {"source_row": 0, "problem": "no header" if not header else "unknown kind of file"}
+        return
+    places = named_columns(feed, dict(enumerate(header)))
+    missing = missing_columns(feed, places)
+    if missing:
+        yield {"source_row": 0, "problem": "missing column: " + ", ".join(missing)}
         return
-    for number, (values, raw) in enumerate(records(text, delimiter)):
-        if number == 0:
-            continue
-        if missing:
-            problem = "missing column: " + ", ".join(missing)
-        elif not values:
-            problem = "blank line"
-        elif len(values) != len(header):
-            problem = f"{len(values)} values for {len(header)} columns"
+    for number, (values, raw) in enumerate(rows, 1):
+        if len(values) > len(header):
+            yield {"source_row": number, "problem": f"{len(values)} values for {len(header)} columns", "raw": raw}
         else:
-            yield about | {"source_row": number} | DEFAULTS[kind] | {c: values[p] for c, p in places.items()}
-            continue
-        yield about | {"source_row": number, "problem": problem, "raw": raw}
+            yield {"source_row": number} | conformed(feed, places, values)
 
 
 def read_delimited(files: DataFrame) -> DataFrame:
     """Read all product and supplier files of a table (source_file, loaded_at, content).
 
-    The folder of a file tells its kind. Returns one row per data row: lineage,
-    the encoding and delimiter found, and the columns of both kinds as text, as
-    exported. Rows that do not fit their header, blank lines and all rows of a
-    file without a required column are kept aside: ``problem`` says why, ``raw``
-    holds their text, and their columns are null. Files without a header, null or
-    empty ones too, and files of another kind give one such row, numbered 0.
+    The folder of a file tells its kind. Returns one row per data record with the
+    columns of both kinds as text. Records with more values than the header has
+    are kept aside: ``problem`` says why, ``raw`` holds their text, and their
+    columns are null. A file without a header or a required column, or of another
+    kind, gives one such row, numbered 0.
     """
-    columns = [c for kind in HEADERS.values() for c in kind]
+    kinds = {folder: FEED_OF_FOLDER[folder] for folder in ("products", "suppliers")}
+    supplier = [c for c in HEADERS["supplier_feed"] if c.startswith(("supplier", "contact"))]
+    columns = [*HEADERS["product_feed"], *supplier, *(c for c in HEADERS["supplier_feed"] if c not in supplier)]
     text = pa.string()
-    schema = pa.schema(
-        [("kind", text), ("source_file", text), ("source_row", pa.int64()), ("loaded_at", pa.timestamp("us", "UTC"))]
-        + [(c, text) for c in ["encoding", "delimiter", "problem", "raw", *columns]]
-    )
+    schema = pa.schema([("source_file", text), ("source_row", pa.int64()), ("loaded_at", pa.timestamp("us")), *((c, text) for c in [*columns, "problem", "raw"])])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file in batch.to_pylist():
-                about = {c: file[c] for c in ("kind", "source_file", "loaded_at")}
-                rows = [about | row for row in file_rows(file["kind"], file["content"] or b"")]
-                yield pa.RecordBatch.from_pylist(rows, schema=schema)
-
-    kind = F.regexp_extract("source_file", "/(products|suppliers)/", 1)
-    given = files.select(kind.alias("kind"), "source_file", F.col("loaded_at").cast("timestamp").alias("loaded_at"), "content")
-    return given.mapInArrow(read, ", ".join([LINEAGE_SCHEMA, *(f"{c} string" for c in columns)]))
+        for file in single_rows(batches):
+            about = {c: file[c] for c in ("source_file", "loaded_at")}
+            yield from in_batches((about | row for row in file_rows(kinds.get(file["folder"]), file["content"] or b"")), schema)
+
+    folder = F.regexp_extract("source_file", "/(products|suppliers)/", 1)
+    given = files.select(folder.alias("folder"), "source_file", F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"), "content")
+    texts = ", ".join(f"{c} string" for c in [*columns, "problem", "raw"])
+    return given.mapInArrow(read, f"source_file string, source_row long, loaded_at timestamp_ntz, {texts}")

@@ -21,39 +21,35 @@ def _file(rows, delimiter=",", end="\r\n"):
 
 
 @pytest.mark.parametrize("delimiter", DELIMITERS)
-@pytest.mark.parametrize("encoding", ["utf-8-sig", "utf-8", "cp1252", "iso-8859-1"])
+@pytest.mark.parametrize("encoding", ["utf-8-sig", "utf-8", "iso-8859-1"])
 def test_values_come_back_whole(delimiter, encoding):
     header, rows = HEADER, ROWS
-    if encoding in ("cp1252", "iso-8859-1"):
-        header = ["MaSP", *HEADER[1:]]
-        mark = "€" if encoding == "cp1252" else "\x81"
-        rows = [["SP1", ROWS[0][1] + mark, "é", "1"], ROWS[1]]
-    found = list(file_rows("products", _file([header, *rows], delimiter).encode(encoding)))
-    assert [[r["product_code"], r["product_name"], r["category"]] for r in found] == [r[:3] for r in rows]
-    assert {(r["encoding"], r["delimiter"]) for r in found} == {(encoding, delimiter)}
+    if encoding == "iso-8859-1":
+        header, rows = ["MaSP", *HEADER[1:]], [["SP1", ROWS[0][1] + "\x81", "é", "1"], ROWS[1]]
+    found = list(file_rows("product_feed", _file([header, *rows], delimiter).encode(encoding)))
+    assert [[r["product_code"], r["product_name"], r["category"]] for r in found] == [[v or None for v in r[:3]] for r in rows]
     assert {r["unit_cost"] for r in found} == {"0"}
 
 
 def test_bad_rows_are_kept_aside(spark):
     at = dt.datetime(2024, 1, 2)
-    good = b"Supplier Code;SupplierName\nN1;One\n\nN2\nN3;Three;more\nN4;Four\n"
+    good = b"\nSupplier Code;SupplierName\nN1; One \n\n  \nN2\nN3;Three;more\nN4;Four\n"
     files = [
         ("/landing/shared/suppliers/a.csv", at, good),
         ("/landing/shared/products/b.csv", at, b"MaSP,TenSP\nSP1,Tea\n"),
         ("/landing/shared/products/c.csv", at, None),
         ("/landing/shared/other/d.csv", at, b"a,b\n1,2\n"),
     ]
-    table = spark.createDataFrame(files, "source_file string, loaded_at timestamp, content binary")
+    table = spark.createDataFrame(files, "source_file string, loaded_at timestamp_ntz, content binary")
     rows = read_delimited(table).orderBy("source_file", "source_row").collect()
-    assert [(r.source_file[-5], r.source_row, r.supplier_code, r.problem, r.raw) for r in rows] == [
-        ("d", 0, None, "unknown kind of file", "a,b\n1,2\n"),
-        ("b", 1, None, "missing column: category", "SP1,Tea"),
-        ("c", 0, None, "no header", ""),
-        ("a", 1, "N1", None, None),
-        ("a", 2, None, "blank line", ""),
-        ("a", 3, None, "1 values for 2 columns", "N2"),
-        ("a", 4, None, "3 values for 2 columns", "N3;Three;more"),
-        ("a", 5, "N4", None, None),
+    assert [(r.source_file[-5], r.source_row, r.supplier_code, r.supplier_name, r.problem, r.raw) for r in rows] == [
+        ("d", 0, None, None, "unknown kind of file", None),
+        ("b", 0, None, None, "missing column: category", None),
+        ("c", 0, None, None, "no header", None),
+        ("a", 1, "N1", "One", None, None),
+        ("a", 2, "N2", None, None, None),
+        ("a", 3, None, None, "3 values for 2 columns", "N3;Three;more"),
+        ("a", 4, "N4", "Four", None, None),
     ]
     assert {r.loaded_at for r in rows} == {at}
     assert rows[3].country == "Việt Nam"

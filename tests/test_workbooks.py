@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import io
 import zipfile
 
-from khohang.sources.workbooks import read_workbooks, serial_date
+from khohang.sources.workbooks import damage, plain_number, read_workbooks, serial_date, sheet_values
 
 RELATIONS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 SHEET = """<worksheet><sheetData>
@@ -16,11 +15,11 @@ SHEET = """<worksheet><sheetData>
 </sheetData></worksheet>"""
 
 
-def _book(sheets):
+def _book(sheets, properties=""):
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w") as book:
         tags = "".join(f'<sheet name="{n}" r:id="r{i}"/>' for i, n in enumerate(sheets))
-        book.writestr("xl/workbook.xml", f'<workbook xmlns:r="{RELATIONS}"><sheets>{tags}</sheets></workbook>')
+        book.writestr("xl/workbook.xml", f'<workbook xmlns:r="{RELATIONS}">{properties}<sheets>{tags}</sheets></workbook>')
         links = "".join(f'<Relationship Id="r{i}" Target="worksheets/{i}.xml"/>' for i in range(len(sheets)))
         book.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
         book.writestr("xl/sharedStrings.xml", "<sst><si><t>Name</t></si><si><r><t>Green </t></r><r><t>tea</t></r></si></sst>")
@@ -35,24 +34,49 @@ def _book(sheets):
 
 
 def test_rows_of_workbooks(spark):
-    at = dt.datetime(2024, 1, 2)
     empty = "<worksheet><sheetData/></worksheet>"
     files = [
-        ("T1", "/landing/T1/stores/a.xlsx", at, _book({"Notes": empty, "Shop": SHEET})),
-        ("T1", "/landing/T1/sales/b.xlsx", at, _book({"Any": SHEET, "Other": empty})),
-        ("T1", "/landing/T1/sales/c.xlsx", at, b"no workbook"),
-        ("T1", "/landing/T1/sales/d.xlsx", at, None),
+        ("T1", "/landing/T1/stores/a.xlsx", _book({"Notes": empty, "Shop": SHEET})),
+        ("T1", "/landing/T1/sales/b.xlsx", _book({"Any": SHEET, "Other": empty})),
+        ("T1", "/landing/T1/sales/c.xlsx", b"no workbook"),
+        ("T1", "/landing/T1/sales/d.xlsx", None),
     ]
-    table = spark.createDataFrame(files, "tenant_id string, source_file string, loaded_at timestamp, content binary")
-    rows = read_workbooks(table).orderBy("entity", "source_file", "source_row").collect()
-    assert [(r.entity, r.sheet, r.source_row) for r in rows] == [
-        ("sales", "Any", 1), ("sales", "Any", 4), ("sales", None, 0), ("sales", None, 0), ("stores", "Shop", 1), ("stores", "Shop", 4),
+    table = spark.createDataFrame(files, "tenant_id string, source_file string, content binary")
+    rows = read_workbooks(table).orderBy("source_file", "row_number").collect()
+    assert [(r.source_file[-6], r.sheet_name, r.row_number) for r in rows] == [
+        ("b", "Any", 2), ("b", "Any", 5), ("c", None, 0), ("d", None, 0), ("a", "Shop", 2), ("a", "Shop", 5),
     ]
-    assert rows[0].cells == {"Name": "Green tea", "Day": "2024-05-29", "#3": "True"}
-    assert rows[1].cells == {"Day": "2024-05-29 12:00:00", "Code": "7000", "#27": "#N/A"}
+    assert rows[0].cells == {"Name": "Green tea", "Day": "2024-05-29", "#3": "1"}
+    assert rows[1].cells == {"Day": "2024-05-29 12:00:00", "Code": "7000"}
     assert rows[2].problem.startswith("damaged workbook")
-    assert {r.sheet for r in read_workbooks(table, sheet="Other").where("source_row > 0").collect()} == {"Shop"}
+    assert {r.sheet_name for r in read_workbooks(table, sheet="Other").where("row_number > 0").collect()} == {"Shop"}
 
 
-def test_days_around_the_missing_leap_day():
+def test_sheets_are_looked_for_in_order(spark):
+    book = _book({"Sales": SHEET, "Sheet1": SHEET, "Purchase": SHEET})
+    files = [("T1", f"/landing/T1/{folder}/a.xlsx", book) for folder in ("sales", "purchases", "employees", "other")]
+    rows = read_workbooks(spark.createDataFrame(files, "tenant_id string, source_file string, content binary")).collect()
+    assert {(r.source_file.split("/")[3], r.sheet_name) for r in rows} == {
+        ("sales", "Sheet1"), ("purchases", "Purchase"), ("employees", "Sheet1"), ("other", "Sales"),
+    }
+
+
+def test_no_changed_byte_stops_the_reader():
+    """Deliberately corrupted copies of a workbook: each is read or reported."""
+    book = _book({"Any": SHEET})
+    found = []
+    for place in range(len(book)):
+        for flip in (1, 0x80):
+            found.append(damage(book[:place] + bytes([book[place] ^ flip]) + book[place + 1 :], []))
+    assert any(found) and not all(found)
+
+
+def test_both_date_systems():
     assert [serial_date(n) for n in (1, 59, 61)] == ["1900-01-01", "1900-02-28", "1900-03-01"]
+    assert serial_date(43979, since_1904=True) == "2024-05-29"
+    _, rows = sheet_values(_book({"Any": SHEET}, '<workbookPr date1904="1"/>'), [])
+    assert dict(rows)[2][1] == "2028-05-30"
+
+
+def test_numbers_are_plain_decimals():
+    assert [plain_number(n) for n in ("1E+5", "12.50", "0.0", "-3", "1.5e-3")] == ["100000", "12.5", "0", "-3", "0.0015"]

@@ -9,7 +9,9 @@ blanked. All of it is native SQL expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _NOT_INSIDE = r"(?<![\p{L}\p{N}._%+-])"
@@ -33,11 +35,11 @@ _ROUNDS = 8
 _FIRST_DAY, _DAYS = "1900-01-01", (17, 4297)
 
 
-def _feistel(key: str, kind: str, left: Column, right: Column, left_size: Column, right_size: Column) -> Column:
+def _feistel(key: Column, kind: str, left: Column, right: Column, left_size: Column, right_size: Column) -> Column:
     """Permute pairs of numbers below the two sizes; returns a struct of a and b."""
 
     def share(step: Column, other: Column) -> Column:
-        drawn = F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), left_size.cast("string"), step.cast("string"), other.cast("string")), 256)
+        drawn = F.sha2(F.concat_ws("|", key, F.lit(kind), left_size.cast("string"), step.cast("string"), other.cast("string")), 256)
         return F.conv(F.substring(drawn, 1, 15), 16, 10).cast("long")
 
     def step(s: Column, k: Column) -> Column:
@@ -49,7 +51,7 @@ def _feistel(key: str, kind: str, left: Column, right: Column, left_size: Column
     return F.aggregate(F.array(*map(F.lit, range(1, _ROUNDS + 1))), start, step)
 
 
-def _permuted_digits(key: str, kind: str, digits: Column) -> Column:
+def _permuted_digits(key: Column, kind: str, digits: Column) -> Column:
     """Permute strings of 4 to 30 digits among those of the same length."""
     n_left = F.floor(F.length(digits) / 2).cast("int")
     n_right = F.length(digits) - n_left
@@ -102,11 +104,11 @@ def _in_form(form: Column, digits: Column) -> Column:
     return F.array_join(F.transform(F.sequence(F.lit(1), F.length(form)), place), "")
 
 
-def _pseudonym(found: Column, key: str) -> Column:
+def _pseudonym(found: Column, key: Column) -> Column:
     digits = F.regexp_replace(found, r"\D", "")
     whole = lambda kind: found.rlike(f"^(?:{PATTERNS[kind]})$")
 
-    mail = F.concat(F.lit("user-"), F.substring(F.sha2(F.concat_ws("|", F.lit(key), F.lit("mail"), F.lower(found)), 256), 1, 16), F.lit("@example.invalid"))
+    mail = F.concat(F.lit("user-"), F.substring(F.sha2(F.concat_ws("|", key, F.lit("mail"), F.lower(found)), 256), 1, 16), F.lit("@example.invalid"))
 
     octets = F.split(found, r"\.")
     pair = lambda i: F.element_at(octets, i).cast("long") * 256 + F.element_at(octets, i + 1).cast("long")
@@ -116,11 +118,14 @@ def _pseudonym(found: Column, key: str) -> Column:
     )
 
     dashed = found.contains("-")
-    day = F.coalesce(F.try_to_timestamp(F.when(dashed, found), F.lit("yyyy-MM-dd")), F.try_to_timestamp(F.when(~dashed, found), F.lit("dd/MM/yyyy")), F.try_to_timestamp(F.when(~dashed, found), F.lit("MM/dd/yyyy"))).cast("date")
+    # A date that could be read both ways is day-first.
+    month_first = F.substring(found, 4, 2).try_cast("int") > 12
+    form = lambda value: F.when(dashed, value("yyyy-MM-dd")).when(month_first, value("MM/dd/yyyy")).otherwise(value("dd/MM/yyyy"))
+    day = form(lambda pattern: F.try_to_timestamp(found, F.lit(pattern))).cast("date")
     since = F.datediff(day, F.lit(_FIRST_DAY).cast("date"))
     moved = _feistel(key, "date", F.floor(since / _DAYS[1]), since % _DAYS[1], F.lit(_DAYS[0]), F.lit(_DAYS[1]))
     new_day = F.date_add(F.lit(_FIRST_DAY).cast("date"), (moved["a"] * _DAYS[1] + moved["b"]).cast("int"))
-    date = F.when(day.isNull(), found).when(dashed, F.date_format(new_day, "yyyy-MM-dd")).otherwise(F.date_format(new_day, "dd/MM/yyyy"))
+    date = F.when(day.isNull(), found).otherwise(form(lambda pattern: F.date_format(new_day, pattern)))
 
     country = F.length(F.regexp_replace(F.regexp_extract(found, r"^\+\d{1,3}", 0), r"\D", ""))
     phone = _in_form(found, _permuted_digits(key, "phone", F.substring(digits, country + 1, F.length(digits) - country)))
@@ -140,20 +145,28 @@ def _pseudonym(found: Column, key: str) -> Column:
     )
 
 
+def _hidden(spark: SparkSession, key: str) -> Column:
+    """The key as the result of a subquery: plans, and so event logs, show the query but not its value."""
+    return spark.sql("SELECT key FROM VALUES (:key) AS given (key)", args={"key": key}).scalar()
+
+
 def with_pseudonyms(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """Replace personal data in whole texts; every row and other column stays.
 
     Numbers that fail validation (a card number with a wrong check digit, an
-    impossible date) are not personal data and stay as they are. Null and
-    empty texts stay null and empty. The same ``key`` gives the same
-    pseudonyms in every run; without it they cannot be traced back.
+    impossible date) are not personal data and stay as they are. Dates keep the
+    order of day and month. Null and empty texts stay null and empty. The same
+    ``key`` gives the same pseudonyms in every run; without it they cannot be
+    traced back, and it does not appear in the plan.
     """
     text = F.col(text_col)
+    secret = f"_secret_{uuid.uuid4().hex}"
 
     def replaced(every: Column) -> Column:
-        new = F.transform(F.regexp_extract_all(text, every, F.lit(0)), lambda found: _pseudonym(found, key))
+        new = F.transform(F.regexp_extract_all(text, every, F.lit(0)), lambda found: _pseudonym(found, F.col(secret)))
         return F.array_join(F.zip_with(F.split(text, every, -1), new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
 
     # Arrays of one element, so that the cards and the pattern are found once per text.
     patterns = F.transform(F.array(_cards(text)), _searched)
-    return docs.withColumn(text_col, F.when(text.rlike(r"[@\d]|(?i:password|passwd|pwd|token|secret|api_?key|akia|asia)"), F.transform(patterns, replaced)[0]).otherwise(text))
+    new_text = F.when(text.rlike(r"[@\d]|(?i:password|passwd|pwd|token|secret|api_?key|akia|asia)"), F.transform(patterns, replaced)[0]).otherwise(text)
+    return docs.withColumn(secret, _hidden(docs.sparkSession, key)).withColumn(text_col, new_text).drop(secret)

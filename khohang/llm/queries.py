@@ -13,7 +13,8 @@ from khohang.llm.word_tokens import tokenizer_path
 from khohang.session import ensure_checkpoint_dir
 
 #: Session setting with the secret key of the pseudonyms.
-KEY_SETTING = "khohang.pseudonym.key"
+#: Spark blanks settings with "secret" in their name in its event logs.
+KEY_SETTING = "khohang.pseudonym.secret"
 WORD_TOKENIZER, BYTE_RANKS, PIECE_MODEL = "word_bpe_49k.json", "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 TOKEN_LIMIT, SEQUENCE_TOKENS = 2048, 4096
 

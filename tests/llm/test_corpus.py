@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from khohang.llm import byte_bpe, exact_duplicates, hidden_markov, near_duplicates, packing, personal_data, quality_classifier, quality_rules, token_counts, web_archives
 from khohang.llm.components import connected_components
+from khohang.llm.queries import KEY_SETTING
 from khohang.llm.words import shingle_set, words_of
 from khohang.session import ensure_checkpoint_dir
 
@@ -188,6 +189,23 @@ def test_numbers_beside_a_card_do_not_hide_it(spark):
         assert all(new in b and "555 2485" not in b for b in both)
 
 
+def test_dates_are_permuted_one_to_one_in_their_form(spark):
+    days = spark.sql("SELECT explode(sequence(DATE'1900-01-01', DATE'2099-12-31')) AS day")
+    new = personal_data.with_pseudonyms(days.select(F.date_format("day", "yyyy-MM-dd").alias("text")), "key")
+    assert new.distinct().count() == new.where("CAST(text AS DATE) BETWEEN '1900-01-01' AND '2099-12-31'").count() == 73049
+    iso, month_first, day_first, impossible = _pseudonyms(spark, ["2020-12-25", "12/25/2020", "25/12/2020", "13/25/2020"])
+    year, month, day = iso.split("-")
+    assert (month_first, day_first, impossible) == (f"{month}/{day}/{year}", f"{day}/{month}/{year}", "13/25/2020")
+
+
+def test_plans_do_not_show_the_key(spark):
+    rows = spark.createDataFrame([("2020-12-25",)], "text string")
+    plan = personal_data.with_pseudonyms(rows, "made-up-key")._jdf.queryExecution()
+    assert "scalar-subquery" in plan.toString() and "made-up-key" not in plan.toString()
+    # Settings with this word in their name are blanked in event logs.
+    assert "secret" in KEY_SETTING
+
+
 def test_quality_rules_count_words_lines_and_repeats(spark, empty):
     ensure_checkpoint_dir(spark)
     rows = [(1, "a b c a b c", "en"), (2, "x\n\nx\ny #1 <b>", None), (3, None, "en"), (4, " ".join(f"w{i}" for i in range(60)), "en")]

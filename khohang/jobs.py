@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from khohang.functions import vocab as V
 from khohang.functions.dates import COLUMN_FORMATS, parse_date, parse_with_format
 from khohang.plans import analysis as AN
+from khohang.plans import backfill as BF
 from khohang.plans import control as C
 from khohang.plans import daily as DL
 from khohang.plans import dashboards as B
@@ -607,6 +608,15 @@ def retried_lines(spark, root):
     return RT.retry_published(store, "retry", F.lit(last_landing(w.feeds)))
 
 
+def backfilled_tenants(spark, root):
+    """Store the warehouse of the active tenants, then activate all others and load their past."""
+    w = warehouse(spark, root)
+    store = PublishedTables(spark, os.path.join(ensure_checkpoint_dir(spark), f"warehouse-{uuid.uuid4().hex}"))
+    BF.publish_warehouse(store, "before", w)
+    BF.backfill(store, "activation", BF.FeedsOf(w.feeds, w.feeds.tenants.withColumn("is_active", F.lit(True))), AS_OF)
+    return BF.backfill_report(store, "activation")
+
+
 def dropped_rows(spark, root):
     """Rows that cleansing drops, per feed, tenant and column at fault."""
     return dropped_row_report(Feeds(spark, root), AS_OF)

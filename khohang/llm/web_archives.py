@@ -9,6 +9,7 @@ are stored once; the others are revisit records that refer to it.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 import uuid
 import zlib
@@ -29,13 +30,14 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record_bytes(page: int, url: str | None, payload: bytes, digest: str, first: int) -> bytes:
-    """One compressed record: a response, or a revisit if ``first`` is another page."""
+def record_bytes(page: int, url: str | None, payload: bytes, digest: str, first: int, date: str) -> bytes:
+    """One compressed record of a ``date`` in ISO form: a response, or a revisit if ``first`` is another page."""
     revisit = first != page
     block = _HTTP if revisit else _HTTP + payload
     headers = {
         "WARC-Type": "revisit" if revisit else "response",
         "WARC-Record-ID": _RECORD.format(page),
+        "WARC-Date": date,
         "WARC-Target-URI": "".join((url or "").split()) or f"urn:page:{page}",
         "WARC-Payload-Digest": f"sha1:{digest}",
         "Content-Type": "application/http;msgtype=response",
@@ -65,20 +67,38 @@ def _members(stream: BinaryIO) -> Iterator[bytes]:
 
 
 def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and payload of every record; an error where framing or digest is wrong."""
+    """Headers, by lower-case name, and payload of every record; an error where framing or digest is wrong.
+
+    The payload is what follows the headers of a web response or request, and the
+    whole block of any other record. Only SHA-1 digests of responses are verified.
+    """
     for member in _members(stream):
         head, _, body = member.partition(b"\r\n\r\n")
-        version, *lines = head.decode().split("\r\n")
-        headers = dict(line.split(": ", 1) for line in lines)
-        size = int(headers["Content-Length"])
+        version, *lines = head.decode(errors="replace").split("\r\n")
+        pairs = (line.partition(":") for line in lines)
+        headers = {name.strip().lower(): value.strip() for name, _, value in pairs}
+        size = int(headers["content-length"])
         if not version.startswith("WARC/") or body[size:] != b"\r\n\r\n":
             raise ValueError("record without its announced length")
-        payload = body[:size].partition(b"\r\n\r\n")[2]
-        if headers["WARC-Type"] == "response" and headers["WARC-Payload-Digest"] != f"sha1:{payload_digest(payload)}":
-            raise ValueError(f"payload of {headers['WARC-Record-ID']} does not match its digest")
+        payload = body[:size]
+        if headers.get("content-type", "").startswith("application/http"):
+            payload = payload.partition(b"\r\n\r\n")[2]
+        kind, _, digest = headers.get("warc-payload-digest", "").partition(":")
+        if headers["warc-type"] == "response" and kind.lower() == "sha1" and digest != payload_digest(payload):
+            raise ValueError(f"payload of {headers['warc-record-id']} does not match its digest")
         yield headers, payload
 
 
+def _row(h: dict[str, str], payload: bytes) -> tuple:
+    """One record as a row; archives of other writers have neither page numbers nor the length of what a revisit refers to."""
+    page = lambda urn: int(urn[len("<urn:page:") : -1]) if urn.startswith("<urn:page:") else None
+    revisit = h["warc-type"] == "revisit"
+    size = h.get("x-payload-length", None if revisit else len(payload))
+    digest = h.get("warc-payload-digest", "").removeprefix("sha1:") or (None if revisit else payload_digest(payload))
+    record = h["warc-record-id"]
+    return page(record), h.get("warc-target-uri"), None if size is None else int(size), digest, h["warc-type"], page(h.get("warc-refers-to", "")), payload, record
+
+
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFrame:
     """Write all pages into archives under ``folder``, one file per task.
 
@@ -91,6 +111,8 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     """
     folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
 
+    date = dt.datetime.now(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             payloads = [p or b"" for p in batch.column(1).to_pylist()]
@@ -105,7 +127,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
             for batch in batches:
                 for page, url, html, first in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                     payload = html or b""
-                    out.write(record_bytes(page, url, payload, payload_digest(payload), first))
+                    out.write(record_bytes(page, url, payload, payload_digest(payload), first, date))
                     written += 1
         store.move(f"{name}.part", f"{name}.warc.gz")
         if written:
@@ -122,22 +144,22 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
 def read_archives(spark: SparkSession, paths: DataFrame, folder: str) -> DataFrame:
     """Read archives record by record; ``paths`` lists files of the store of ``folder``.
 
-    Returns page_id, url, payload_bytes, payload_digest, record_type, refers_to
-    and payload (empty for revisits).
+    Returns page_id, url, payload_bytes, payload_digest, record_type, refers_to,
+    payload (empty for revisits) and record_id. Records of other writers have no
+    page_id and refers_to.
     """
     folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
-    schema = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
+    schema = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary, record_id string"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = fs.FileSystem.from_uri(folder)
-        shape = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary())])
-        number = lambda urn: int(urn[len("<urn:page:") : -1]) if urn else None
+        shape = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary()), ("record_id", pa.string())])
         for batch in batches:
             for path in batch.column(0).to_pylist():
                 rows, held = [], 0
                 with store.open_input_stream(path, compression=None) as stream:
                     for h, payload in read_records(stream):
-                        rows.append((number(h["WARC-Record-ID"]), h["WARC-Target-URI"], int(h["X-Payload-Length"]), h["WARC-Payload-Digest"].removeprefix("sha1:"), h["WARC-Type"], number(h.get("WARC-Refers-To")), payload))
+                        rows.append(_row(h, payload))
                         held += len(payload)
                         if held > 1 << 24 or len(rows) == 5000:
                             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), shape, strict=True)], schema=shape)

@@ -2,6 +2,7 @@
 
 import base64
 import collections
+import gzip
 import hashlib
 import io
 import os
@@ -143,13 +144,28 @@ def test_archives_read_back_and_reject_damage(spark, tmp_path):
     for page, _, html in pages:
         payload = (html or "").encode()
         assert found[page].payload_digest == web_archives.payload_digest(payload) and found[page].payload_bytes == len(payload)
-    record = web_archives.record_bytes(1, "u", b"abc", web_archives.payload_digest(b"other"), 1)
+    record = web_archives.record_bytes(1, "u", b"abc", web_archives.payload_digest(b"other"), 1, "2024-01-02T03:04:05Z")
     with pytest.raises(ValueError, match="digest"):
         list(web_archives.read_records(io.BytesIO(record)))
     with pytest.raises((ValueError, zlib.error)):
         list(web_archives.read_records(io.BytesIO(record[:-9])))
 
 
+def test_archives_of_other_writers(spark, tmp_path):
+    """A hand-made archive with other header forms, record types and digests."""
+    reply = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\nhello"
+    records = [
+        (["WARC-Type: warcinfo", "WARC-Record-ID: <urn:uuid:1>", "Content-Type: application/warc-fields"], b"software: x\r\n\r\n"),
+        (["warc-type:response", "WARC-Record-ID: <urn:uuid:2>", "WARC-Target-URI: http://a.example/", "Content-Type: application/http; msgtype=response", "WARC-Payload-Digest: sha256:00"], reply),
+        (["WARC-Type: revisit", "WARC-Record-ID: <urn:uuid:3>", "WARC-Refers-To: <urn:uuid:2>"], b""),
+    ]
+    packed = [gzip.compress("\r\n".join(["WARC/1.0", *lines, f"Content-Length: {len(block)}"]).encode() + b"\r\n\r\n" + block + b"\r\n\r\n") for lines, block in records]
+    (tmp_path / "other.warc.gz").write_bytes(b"".join(packed))
+    paths = spark.createDataFrame([(str(tmp_path / "other.warc.gz"),)], "path string")
+    found = [(r.record_type, r.record_id[-2], r.page_id, r.payload_bytes, bytes(r.payload)) for r in web_archives.read_archives(spark, paths, str(tmp_path)).collect()]
+    assert found == [("warcinfo", "1", None, 15, b"software: x\r\n\r\n"), ("response", "2", None, 5, b"hello"), ("revisit", "3", None, None, b"")]
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Personal data and secrets below are made up for this test.
     texts = ["Call +1 (988) 555-2485, 4337166598464399 or a.b@mail.example.com on 2024-02-29.", "4337-1665-9846-4399 from 42.144.35.254", "password=3da3a2ce706927ddf6", "4337166598464398 on 2024-02-30, version 2.0.", None, ""]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from khohang.functions.numbers import parse_decimal, parse_money, parse_quantity
 from khohang.functions.text import clean_text, normalize_email, normalize_phone, python_title
+from khohang.sources.feeds import Feeds
 
 
 def _one(spark, values, expr, kind="string"):
@@ -40,3 +41,19 @@ def test_mail_addresses(spark):
     bad = ["", "plain", "@b.vn", "a@", "a@b", "a@b.c", "a@b.c1", "a@@b.vn", "a@b@c.vn", "a b@c.vn", "a@b..vn", "a@.vn", "a@-b.vn", "a@b-.vn", "<a@b.vn", "a,b@c.vn", "a@b_c.vn"]
     assert _one(spark, good, normalize_email) == good
     assert _one(spark, bad, normalize_email) == [None] * len(bad)
+
+
+def test_cleansing_is_split_into_methods_that_the_jvm_compiles(spark, tmp_path):
+    name = "spark.sql.codegen.hugeMethodLimit"
+    session = spark.newSession()
+    session.conf.unset(name)
+    Feeds(session, str(tmp_path))
+    assert int(session.conf.get(name)) <= 8000
+
+
+def test_tidy_and_untidy_text_are_cleaned_alike(spark):
+    # Made-up values: each untidy one reads like the tidy one before it.
+    values = ["Tiền mặt", " Tiền   mặt\n", "n/a", " N/\x07A\t", "ab", "ab\n", ""]
+    rows = spark.createDataFrame([(k, v) for k, v in enumerate(values)], "k int, v string")
+    found = [r[0] for r in rows.orderBy("k").select(clean_text("v", upper=True)).collect()]
+    assert found == ["TIỀN MẶT", "TIỀN MẶT", None, None, "AB", "AB", None]

@@ -7,6 +7,7 @@ import datetime as dt
 from khohang.operators.dedup import keep_first, keep_last
 from khohang.operators.keys import assign_keys, extend_keys
 from khohang.operators.scd import history, state_intervals
+from khohang.plans.dimensions import product_history
 
 
 def test_keep_first_and_last_by_file_order(spark):
@@ -83,3 +84,18 @@ def test_keep_valid_equals_filter_then_dedup(spark):
         want = {r.code: r.val for r in (keep_last if last else keep_first)(valid, ["code"], order).collect()}
         assert got == want
         assert "B" not in got
+
+
+def test_members_are_stored_before_their_keys_are_counted(spark):
+    """Keys need two passes over the versions, which must not cleanse the feed twice."""
+    columns = ["product_code", "product_name", "category", "brand", "subcategory", "unit_cost", "list_price", "sku", "barcode"]
+    schema = ", ".join(f"{c} string" for c in columns) + ", source_file string, source_row bigint, loaded_at timestamp_ntz"
+    feed = spark.createDataFrame([("P1", "Tea", *[None] * 7, "a.csv", 1, dt.datetime(2024, 1, 1))], schema)
+    stored = []
+
+    def keep(df):
+        stored.append(df.localCheckpoint())
+        return stored[-1]
+
+    assert product_history(feed, keep).count() == 1
+    assert len(stored) == 1

@@ -285,3 +285,15 @@ def test_classifier_separates_held_out_texts(spark):
     scores = {r.doc_id: r.score for r in quality_classifier.quality_scores(docs, model).collect()}
     assert min(scores[i] for i in range(0, 60, 3)) > max(scores[i] for i in range(60, 120, 3))
     assert all(0 <= s <= 1 for s in scores.values())
+
+
+def test_every_near_copy_counts_for_the_model(spark):
+    words = [f"word{k}" for k in range(300)]
+    texts = [" ".join([*words, "qqqq"]), " ".join([*words, "xxxx"])]
+    marks = {quality_rules._passage(words_of([t.encode()], fold=False).hashes) for t in texts}
+    assert len(marks) == 1
+    docs = spark.createDataFrame([(t,) for t in texts * 5], "text string")
+    counts = {r.gram: r.n for r in quality_rules.gram_counts(docs, "text").collect()}
+    own, shared = [int(quality_rules._grams([t])[0][-1]) for t in ("qqqq", "xxxx")], int(quality_rules._grams(["word"])[0][-1])
+    assert [counts.get(g) for g in own] == [1, 1]
+    assert counts[shared] == 300

@@ -6,6 +6,7 @@ import decimal
 
 from pyspark.sql import functions as F
 
+from khohang.functions.dates import parse_date, parse_with_format
 from khohang.functions.numbers import parse_decimal, parse_money, parse_quantity
 from khohang.functions.text import clean_text, normalize_email, normalize_phone, python_title
 from khohang.sources.feeds import Feeds
@@ -57,3 +58,11 @@ def test_tidy_and_untidy_text_are_cleaned_alike(spark):
     rows = spark.createDataFrame([(k, v) for k, v in enumerate(values)], "k int, v string")
     found = [r[0] for r in rows.orderBy("k").select(clean_text("v", upper=True)).collect()]
     assert found == ["TIỀN MẶT", "TIỀN MẶT", None, None, "AB", "AB", None]
+
+
+def test_usual_dates_are_read_without_a_pattern(spark):
+    texts = ["31/12/2023", "02/13/2024", "1-2-2024", "29.2.2023", "2024/2/29", "2024-12-30 00:00:00", "2024-12-30 25:00:00"]
+    found = [None if d is None else d.isoformat() for d in _one(spark, texts, parse_date)]
+    assert found == ["2023-12-31", "2024-02-13", "2024-02-01", None, "2024-02-29", "2024-12-30", None]
+    for fmt in ("d/M/yyyy", "M/d/yyyy", "yyyy-M-d", "yyyy-M-d H:m:s"):
+        assert "try_to_timestamp" not in str(parse_with_format(F.col("x"), fmt))

@@ -52,3 +52,10 @@ def test_daily_load_writes_what_the_jobs_compute(spark, sample_dir, tmp_path):
     assert fact and all(counts[("sales_fact", t)] == n for t, n in fact.items())
     mart = {r.tenant_id: r["count"] for r in w.customer_rfm.groupBy("tenant_id").count().collect()}
     assert all(counts[("customer_rfm", t)] == n for t, n in mart.items())
+
+
+def test_tables_are_read_by_column_and_small_ones_broadcast(spark, sample_dir):
+    w = jobs.warehouse(spark, sample_dir)
+    plan = w.sales_fact.join(w.stores.select("store_key"), "store_key").select("invoice_number")._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<store_key:bigint>" in plan
+    assert "BroadcastHashJoin" in plan

@@ -65,7 +65,9 @@ def sales_batch_writer(warehouse: Warehouse, out_dir: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prepared = P.prepare_sales(batch, warehouse.feeds.tenants, per_batch=True)
+        # One task reads a landed file of one row group; its rows are dealt out before they are cleansed.
+        rows = batch.repartition("source_file", "source_row")
+        prepared = P.prepare_sales(rows, warehouse.feeds.tenants, per_batch=True)
         outcomes = FX.sales_outcomes(prepared, warehouse.products, warehouse.stores, warehouse.customers,
                                      warehouse.employee_states).checkpoint(eager=True)
         stored = stored_table(spark, fact_path)

@@ -35,7 +35,9 @@ def stock_batch_writer(warehouse: Warehouse, out_dir: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prepared = P.prepare_stock(batch, warehouse.feeds.tenants, per_batch=True)
+        # One task reads a landed file of one row group; its rows are dealt out before they are cleansed.
+        counts = batch.repartition("source_file", "source_row")
+        prepared = P.prepare_stock(counts, warehouse.feeds.tenants, per_batch=True)
         rows = FX.stock_fact(FX.stock_lookups(prepared, warehouse.products, warehouse.stores))
         rows = rows.withColumn("snapshot_month", F.date_format("snapshot_date", "yyyy-MM"))
         stored = stored_table(spark, path)

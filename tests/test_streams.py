@@ -5,14 +5,14 @@ from __future__ import annotations
 import pytest
 
 from khohang.plans.warehouse import Warehouse
-from khohang.streaming import sales
+from khohang.streaming import sales, stock
 
 
 class _Seen(Exception):
     """Carries the rows that were about to be cleansed."""
 
 
-@pytest.mark.parametrize("load, name", [(sales.sales_batch_writer, "prepare_sales")])
+@pytest.mark.parametrize("load, name", [(sales.sales_batch_writer, "prepare_sales"), (stock.stock_batch_writer, "prepare_stock")])
 def test_rows_of_a_file_are_dealt_out_before_cleansing(spark, sample_dir, tmp_path, monkeypatch, load, name):
     def prepare(rows, *_, **__):
         raise _Seen(rows)

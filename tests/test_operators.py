@@ -24,6 +24,12 @@ def test_keep_first_and_last_by_file_order(spark):
     assert last == {"A": "z", "B": "u", None: "n"}
 
 
+def test_rows_are_sorted_by_a_number_first(spark):
+    df = spark.createDataFrame([("A", "x", 1)], "code string, val string, source_row int")
+    plan = keep_first(df, ["code"], ["source_row"])._jdf.queryExecution().sparkPlan().toString()
+    assert "SortAggregate(key=[_groupingexpression" in plan
+
+
 def test_keys_are_unique_stable_and_grow(spark):
     d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
     first = spark.createDataFrame([(f"c{i}", d1) for i in range(50)], "code string, batch_date date")
